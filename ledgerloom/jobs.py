@@ -65,7 +65,8 @@ def account_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def product_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     st = load_star(spark, folder)
     txns = st.raw.transactions.select("transaction_id", "received_at", "product_id")
-    return lookup_key(txns, st.dim_product, "product_id", "product_sk")
+    return lookup_key(txns, st.dim_product, "product_id", "product_sk") \
+        .select("transaction_id", "received_at", "product_id", "product_sk")
 
 
 def customer_key_via_account(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,3 +211,125 @@ def raw_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def compare_transaction_copies(spark: SparkSession, folder: str) -> DataFrame:
     left = read_raw(spark, folder, "transactions")
     return compare_results(left, dedup_exact(left))
+
+
+# -- dashboard and reports ----------------------------------------------------------------
+
+def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import dashboard
+    return dashboard.summary_cards(load_star(spark, folder))
+
+
+def dashboard_revenue_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import dashboard
+    return dashboard.revenue_by_branch(load_star(spark, folder))
+
+
+def dashboard_fraud_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import dashboard
+    return dashboard.fraud_by_month(load_star(spark, folder))
+
+
+def dashboard_defaults_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import dashboard
+    return dashboard.defaults_by_product(load_star(spark, folder))
+
+
+def dashboard_year_2024(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import dashboard
+    return dashboard.year_slice_summary(load_star(spark, folder), 2024)
+
+
+def branch_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import reports
+    return reports.branch_scorecard(load_star(spark, folder))
+
+
+def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import reports
+    return reports.customer_activity(load_star(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import reports
+    return reports.late_arrivals(read_raw(spark, folder, "transactions"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above that have no plan module of their own.
+# ---------------------------------------------------------------------------
+
+DEDUP_EXACT_SQL = "SELECT DISTINCT * FROM customers"
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT account_id, customer_id, branch_id, account_type, open_date, status, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY received_at, customer_id, branch_id,
+                               account_type, open_date, status) AS rn
+  FROM accounts) WHERE rn = 1"""
+
+NORMALIZE_NAME_SQL = ("SELECT name, " + star_plan.NORMALIZED_NAME_SQL.replace("@COL@", "name")
+                      + " AS name_clean FROM (SELECT DISTINCT name FROM customers)")
+
+FILL_MISSING_SQL = """
+SELECT customer_id, name, dob, segment, coalesce(city, 'Unknown') AS city, province, signup_date, record_date
+FROM (SELECT DISTINCT * FROM customers)"""
+
+SURROGATE_KEYS_SQL = """
+SELECT account_id, row_number() OVER (ORDER BY account_id) AS account_sk
+FROM (SELECT DISTINCT account_id FROM accounts)"""
+
+SURROGATE_KEY_LOOKUP_SQL = star_plan.STAR_CTES_SQL + """
+SELECT t.transaction_id, t.received_at, t.product_id, p.product_sk
+FROM transactions t LEFT JOIN dim_product p ON t.product_id = p.product_id"""
+
+BRIDGE_LOOKUP_SQL = star_plan.STAR_CTES_SQL + """
+SELECT t.transaction_id, t.received_at, t.account_id, k.customer_sk
+FROM transactions t LEFT JOIN account_keys k ON t.account_id = k.account_id"""
+
+_RAW_ORDER = ("customer_id, record_date NULLS FIRST, name NULLS FIRST, dob NULLS FIRST, "
+              "segment NULLS FIRST, city NULLS FIRST, province NULLS FIRST")
+
+SCD2_HISTORY_SQL = f"""
+WITH numbered AS (
+  SELECT row_number() OVER (ORDER BY {_RAW_ORDER}) AS pos, *
+  FROM (SELECT DISTINCT * FROM customers) WHERE customer_id IS NOT NULL)
+SELECT customer_id, name, dob, segment, city, province, record_date AS effective_date,
+       lead(record_date) OVER (PARTITION BY customer_id ORDER BY pos) AS expiry_date,
+       lead(record_date) OVER (PARTITION BY customer_id ORDER BY pos) IS NULL AS is_current
+FROM numbered"""
+
+SCD2_TRACKED_SQL = star_plan.STAR_CTES_SQL + """,
+prev AS (
+  SELECT *, lag(segment) OVER (PARTITION BY customer_id ORDER BY customer_sk) AS p_segment,
+         lag(city) OVER (PARTITION BY customer_id ORDER BY customer_sk) AS p_city,
+         lag(customer_sk) OVER (PARTITION BY customer_id ORDER BY customer_sk) AS p_sk
+  FROM cust_numbered),
+kept AS (
+  SELECT * FROM prev
+  WHERE p_sk IS NULL OR segment IS DISTINCT FROM p_segment OR city IS DISTINCT FROM p_city),
+renum AS (SELECT row_number() OVER (ORDER BY customer_sk) AS new_sk, * FROM kept)
+SELECT new_sk AS customer_sk, customer_id, name, dob, segment, city, province, effective_date,
+       lead(effective_date) OVER (PARTITION BY customer_id ORDER BY new_sk) AS expiry_date,
+       lead(effective_date) OVER (PARTITION BY customer_id ORDER BY new_sk) IS NULL AS is_current
+FROM renum"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}"
+    for t in ("branches", "products", "customers", "accounts", "transactions", "loan_applications"))
+
+
+def _profile_sql() -> str:
+    from ledgerloom.schemas import RAW_SCHEMAS
+    parts = []
+    for t, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            parts.append(f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows, "
+                         f"count_if({f.name} IS NULL) AS n_null, count(DISTINCT {f.name}) AS n_distinct FROM {t}")
+    return " UNION ALL ".join(parts)
+
+
+RAW_PROFILE_SQL = _profile_sql()
+
+COMPARE_RESULTS_SQL = """
+SELECT 'left_only' AS side, *, (count(*) - 1)::BIGINT AS n FROM transactions
+GROUP BY ALL HAVING count(*) > 1"""
