@@ -333,3 +333,61 @@ RAW_PROFILE_SQL = _profile_sql()
 COMPARE_RESULTS_SQL = """
 SELECT 'left_only' AS side, *, (count(*) - 1)::BIGINT AS n FROM transactions
 GROUP BY ALL HAVING count(*) > 1"""
+
+
+# -- sources, sinks and whole runs ------------------------------------------------------------
+
+def build_and_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole warehouse build into a fresh folder under the shared root."""
+    from ledgerloom.plans.build import build_warehouse
+    from ledgerloom.session import new_work_dir
+    _, counts = build_warehouse(spark, read_all_raw(spark, folder), new_work_dir(spark, "build"))
+    return counts
+
+
+def load_star_tables(spark: SparkSession, folder: str, database: str = "ledgerloom_star") -> DataFrame:
+    """Full-refresh load of the seven star tables into catalog tables."""
+    from ledgerloom.plans.build import materialize_split
+    from ledgerloom.schemas import STAR_SCHEMAS, STAR_TABLES
+    from ledgerloom.sources.warehouse import load_tables
+    st = materialize_split(load_star(spark, folder))
+    return load_tables(spark, {n: getattr(st, n) for n in STAR_TABLES}, STAR_SCHEMAS, database)
+
+
+def staging_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans.build import csv_roundtrip, materialize_split, staged_outputs
+    from ledgerloom.session import new_work_dir
+    st = materialize_split(load_star(spark, folder))
+    return csv_roundtrip(spark, staged_outputs(st), new_work_dir(spark, "staging-csv"))
+
+
+def fact_by_year_layout(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.session import new_work_dir
+    from ledgerloom.sources.warehouse import partition_summary, write_fact_by_year
+    path = new_work_dir(spark, "fact-by-year")
+    write_fact_by_year(load_star(spark, folder).fact_transactions, path)
+    return partition_summary(spark, path)
+
+
+def csv_table_counts(spark: SparkSession, csv_root: str) -> DataFrame:
+    """Read each raw table's CSV export (``<root>/<name>``) with its declared
+    schema and count the rows; a bad header or value fails naming the file."""
+    from ledgerloom.schemas import RAW_SCHEMAS
+    from ledgerloom.sources.csv import read_csv_typed
+    return row_counts({n: read_csv_typed(spark, f"{csv_root}/{n}", s) for n, s in RAW_SCHEMAS.items()})
+
+
+def csv_inferred_layouts(spark: SparkSession, csv_root: str) -> DataFrame:
+    """Read CSV folders of unknown layout with type inference: per table, the
+    rows read and the inferred schema."""
+    from ledgerloom.schemas import RAW_SCHEMAS
+    from ledgerloom.sources.csv import read_csv_inferred
+    parts = []
+    for n in RAW_SCHEMAS:
+        df = read_csv_inferred(spark, f"{csv_root}/{n}")
+        parts.append(df.agg(F.lit(n).alias("table_name"), F.count("*").alias("n_rows"),
+                            F.lit(df.schema.simpleString()).alias("inferred_schema")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
