@@ -2,33 +2,57 @@
 
 A draw is the first eight hex digits of an MD5 digest over the seed, a salt
 and the row's values, scaled to [0, 1).  It does not depend on partitioning,
-file order or the number of executors, so every run reproduces it.
+file order or the number of executors, so every run reproduces it, and equal
+rows always draw the same value.  Values enter the digest as text; timestamps
+as epoch microseconds, so the digest does not depend on the session time zone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_NULL_TOKEN = "\u0000"
+NULL_TOKEN = "\u0000"
+FIELD_SEP = "\u001f"
 
 
-def row_digest(cols: Sequence[str | Column], seed: int, salt: str) -> Column:
-    parts = [F.lit(str(seed)), F.lit(salt)]
-    for c in cols:
-        c = F.col(c) if isinstance(c, str) else c
-        parts.append(F.coalesce(c.cast("string"), F.lit(_NULL_TOKEN)))
-    return F.md5(F.concat_ws("\u001f", *parts))
+def _as_text(df: DataFrame, name: str) -> Column:
+    dtype = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(dtype, T.TimestampType):
+        c = F.unix_micros(c)
+    return F.coalesce(c.cast("string"), F.lit(NULL_TOKEN))
+
 
+def row_digest(df: DataFrame, cols: Sequence[str], seed: int, salt: str) -> Column:
+    parts = [F.lit(str(seed)), F.lit(salt), *[_as_text(df, c) for c in cols]]
+    return F.md5(F.concat_ws(FIELD_SEP, *parts))
 
-def uniform(cols: Sequence[str | Column], seed: int, salt: str) -> Column:
+
+def uniform(df: DataFrame, cols: Sequence[str], seed: int, salt: str) -> Column:
     """A draw in [0, 1) from a hash of seed, salt and the given columns."""
-    h = F.substring(row_digest(cols, seed, salt), 1, 8)
+    h = F.substring(row_digest(df, cols, seed, salt), 1, 8)
     return F.conv(h, 16, 10).cast("long") / F.lit(float(1 << 32))
 
 
-def hash_int(cols: Sequence[str | Column], seed: int, salt: str, digits: int = 8) -> Column:
-    """A non-negative integer from the first ``digits`` hex digits of the digest."""
-    return F.conv(F.substring(row_digest(cols, seed, salt), 1, digits), 16, 10).cast("long")
+def hash_int(df: DataFrame, cols: Sequence[str], seed: int, salt: str) -> Column:
+    """A non-negative integer below 2**32 from the same digest (hex digits 9 to 16)."""
+    return F.conv(F.substring(row_digest(df, cols, seed, salt), 9, 8), 16, 10).cast("long")
+
+
+def uniform_sql(cols: Sequence[str], seed: int, salt: str, timestamps: Sequence[str] = ()) -> str:
+    """The same draw in DuckDB SQL (reference tests)."""
+    parts = [f"'{seed}'", f"'{salt}'"]
+    for c in cols:
+        v = f"CAST(epoch_us({c}) AS VARCHAR)" if c in timestamps else f"CAST({c} AS VARCHAR)"
+        parts.append(f"coalesce({v}, chr(0))")
+    digest = f"md5(concat_ws(chr(31), {', '.join(parts)}))"
+    return f"(('0x' || substr({digest}, 1, 8))::BIGINT / 4294967296.0)"
+
+
+def hash_int_sql(cols: Sequence[str], seed: int, salt: str, timestamps: Sequence[str] = ()) -> str:
+    return uniform_sql(cols, seed, salt, timestamps).replace("substr(", "substr(", 1).replace(
+        ", 1, 8))::BIGINT / 4294967296.0)", ", 9, 8))::BIGINT)")

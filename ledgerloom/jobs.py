@@ -391,3 +391,94 @@ def csv_inferred_layouts(spark: SparkSession, csv_root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- defect injection -------------------------------------------------------------------------
+
+INJECT_SEED = 42
+
+
+def customers_with_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.operators.inject import inject_duplicates
+    return inject_duplicates(read_raw(spark, folder, "customers"), 0.01, INJECT_SEED)
+
+
+def customers_with_missing_cities(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.operators.inject import inject_nulls
+    return inject_nulls(read_raw(spark, folder, "customers"), "city", 0.03, INJECT_SEED)
+
+
+def customers_with_case_noise(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.operators.inject import inject_case_noise
+    return inject_case_noise(read_raw(spark, folder, "customers"), "name", 0.10, INJECT_SEED)
+
+
+def transactions_with_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.operators.inject import inject_orphans
+    return inject_orphans(read_raw(spark, folder, "transactions"), read_raw(spark, folder, "accounts"),
+                          "account_id", "ACC", 0.002, INJECT_SEED)
+
+
+def _inject_sql():
+    from ledgerloom.functions.hashing import hash_int_sql, uniform_sql
+    from ledgerloom.schemas import columns
+    cc = columns("customers")
+    tc = columns("transactions")
+    dup = (f"SELECT * FROM customers UNION ALL SELECT * FROM customers "
+           f"WHERE {uniform_sql(cc, INJECT_SEED, 'duplicate')} < 0.01")
+    nul = ("SELECT " + ", ".join(
+        f"CASE WHEN {uniform_sql(cc, INJECT_SEED, 'null:city')} < 0.03 THEN NULL ELSE city END AS city"
+        if c == "city" else c for c in cc) + " FROM customers")
+    mangled = ("CASE WHEN strpos(name, ' ') = 0 THEN upper(name) ELSE upper(substring(name, 1, strpos(name, ' ') - 1))"
+               " || lower(substring(name, strpos(name, ' '))) END")
+    case = ("SELECT " + ", ".join(
+        f"CASE WHEN name IS NOT NULL AND {uniform_sql(cc, INJECT_SEED, 'case:name')} < 0.1 THEN {mangled} "
+        f"ELSE name END AS name" if c == "name" else c for c in cc) + " FROM customers")
+    pat = "'^ACC([0-9]{9})$'"
+    top = (f"(SELECT coalesce(max(CAST(regexp_extract(account_id, {pat}, 1) AS BIGINT)), -1) + 1 "
+           f"FROM accounts WHERE regexp_matches(account_id, {pat}))")
+    u = uniform_sql(tc, INJECT_SEED, "orphan:account_id", ["received_at"])
+    h = hash_int_sql(tc, INJECT_SEED, "orphan:account_id", ["received_at"])
+    new_id = f"'ACC' || lpad(CAST(lo + ({h} % (1000000000 - lo)) AS VARCHAR), 9, '0')"
+    orph = (f"SELECT " + ", ".join(
+        f"CASE WHEN {u} < 0.002 THEN {new_id} ELSE account_id END AS account_id" if c == "account_id" else c
+        for c in tc) + f" FROM transactions, (SELECT {top} AS lo)")
+    return dup, nul, case, orph
+
+
+INJECT_DUPLICATES_SQL, INJECT_NULLS_SQL, INJECT_CASE_NOISE_SQL, INJECT_ORPHANS_SQL = _inject_sql()
+
+
+# -- approximate queries ----------------------------------------------------------------------
+
+def active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct transacting customers per month of the business date.
+
+    Clean rows are first reduced to distinct (month, account) pairs, so the
+    hot settlement account contributes one row per month to the join with
+    the account dimension, then HyperLogLog counts customers per month.
+    """
+    from ledgerloom.operators.keys import bounded_broadcast
+    from ledgerloom.operators.sketches import approx_distinct_by
+    st = load_star(spark, folder)
+    clean = st.routed_transactions.where(F.col("account_sk").isNotNull() & F.col("txn_date").isNotNull())
+    pairs = clean.select(F.year("txn_date").alias("year"), F.month("txn_date").alias("month"),
+                         "account_id").distinct()
+    owners = bounded_broadcast(st.dim_account.select("account_id", "customer_id"))
+    return approx_distinct_by(pairs.join(owners, "account_id"), ["year", "month"], "customer_id",
+                              "active_customers_est")
+
+
+def amount_quantiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.operators.sketches import approx_quantiles_by
+    st = load_star(spark, folder)
+    clean = st.routed_transactions.where(
+        F.col("account_sk").isNotNull() & F.col("product_id").isNotNull() & F.col("amount").isNotNull())
+    return approx_quantiles_by(clean, ["product_id"], "amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+def heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts carrying at least about 1% of all transaction deliveries."""
+    from ledgerloom.operators.sketches import heavy_hitters
+    return heavy_hitters(read_raw(spark, folder, "transactions"), "account_id", report_pct=0.95,
+                         candidate_pct=0.5)
