@@ -482,3 +482,30 @@ def heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerloom.operators.sketches import heavy_hitters
     return heavy_hitters(read_raw(spark, folder, "transactions"), "account_id", report_pct=0.95,
                          candidate_pct=0.5)
+
+
+# -- incremental maintenance ---------------------------------------------------------------
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans.incremental import replay_quarantine
+    return replay_quarantine(read_raw(spark, folder, "transactions"), read_raw(spark, folder, "accounts"))
+
+
+def incremental_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load transactions month by month into a fresh folder; the result is the fact after all batches."""
+    from ledgerloom.plans.build import materialize_split
+    from ledgerloom.plans.incremental import IncrementalFactLoader
+    from ledgerloom.session import new_work_dir
+    st = load_star(spark, folder)
+    for name in ("dim_account", "dim_customer"):
+        getattr(st, name)
+    loader = IncrementalFactLoader(spark, new_work_dir(spark, "incremental"))
+    loader.load(st.raw.transactions, st)
+    return loader.fact().select(*st.fact_transactions.columns)
+
+
+QUARANTINE_REPLAY_SQL = """
+WITH fr AS (SELECT account_id, min(received_at) AS f FROM accounts GROUP BY 1)
+SELECT t.transaction_id, t.received_at, t.account_id, fr.f IS NOT NULL AS resolved
+FROM transactions t LEFT JOIN fr ON t.account_id = fr.account_id
+WHERE fr.f IS NULL OR fr.f > t.received_at"""
