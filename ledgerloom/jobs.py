@@ -509,3 +509,27 @@ WITH fr AS (SELECT account_id, min(received_at) AS f FROM accounts GROUP BY 1)
 SELECT t.transaction_id, t.received_at, t.account_id, fr.f IS NOT NULL AS resolved
 FROM transactions t LEFT JOIN fr ON t.account_id = fr.account_id
 WHERE fr.f IS NULL OR fr.f > t.received_at"""
+
+
+# -- models ---------------------------------------------------------------------------------------
+
+def fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the fraud model on transactions before the cut-off, save it, and score later ones."""
+    from ledgerloom.plans import models
+    from ledgerloom.session import new_work_dir
+    st = load_star(spark, folder)
+    feats = models.fraud_features(st).checkpoint(eager=True)
+    path = new_work_dir(spark, "fraud-model")
+    models.train_fraud_model(feats, path)
+    return models.score_fraud(feats, path)
+
+
+def loan_default_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the default model on approved applications before the cut-off, save it, score later ones."""
+    from ledgerloom.plans import models
+    from ledgerloom.session import new_work_dir
+    st = load_star(spark, folder)
+    feats = models.loan_features(st).checkpoint(eager=True)
+    path = new_work_dir(spark, "loan-model")
+    models.train_loan_model(feats, path)
+    return models.score_loans(feats, path)
