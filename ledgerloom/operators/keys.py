@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,11 +148,13 @@ def renumber(df: DataFrame, position: str, n_rows_hint: int, name: str) -> DataF
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only when its counted size is within the limit.
 
-    Beyond the limit the join falls back to a shuffle join, where adaptive
-    execution splits skewed partitions.
+    The side is persisted while it is counted, so the size check and the
+    join share one computation.  Beyond the limit the join falls back to a
+    shuffle join, where adaptive execution splits skewed partitions.
     """
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = df.count()
     return F.broadcast(df) if n <= limit else df
 
 

@@ -137,13 +137,15 @@ class Star:
     def dim_customer(self) -> DataFrame:
         return build_dim_customer(self.raw.customers)
 
+    # Branch, product and calendar are bounded by the business (branch list,
+    # product catalogue, calendar span), not by data volume: cached once.
     @cached_property
     def dim_branch(self) -> DataFrame:
-        return build_dim_branch(self.raw.branches)
+        return build_dim_branch(self.raw.branches).cache()
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return build_dim_product(self.raw.products)
+        return build_dim_product(self.raw.products).cache()
 
     @cached_property
     def dim_account(self) -> DataFrame:
@@ -151,7 +153,7 @@ class Star:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return build_dim_date(self.raw.transactions, self.raw.loan_applications)
+        return build_dim_date(self.raw.transactions, self.raw.loan_applications).cache()
 
     @cached_property
     def routed_transactions(self) -> DataFrame:
