@@ -25,9 +25,15 @@ def year_filter(df: DataFrame, year: int | None) -> DataFrame:
     return df.where(F.col("date_id").between(year * 10000 + 101, year * 10000 + 1231))
 
 
-def slice_year(star: Star, year: int | None) -> tuple[DataFrame, DataFrame]:
-    """Both facts filtered to one year at once, as the dashboard's slicer does."""
-    return (year_filter(star.fact_transactions, year), year_filter(star.fact_loan_applications, year))
+def slice_year(star: Star, year: int | None, txn_cols: list[str] | None = None,
+               loan_cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both facts filtered to one year at once, as the dashboard's slicer does.
+
+    With column lists, each fact is built with just those columns (and the
+    dimensions they need)."""
+    t = star.fact_transactions if txn_cols is None else star.fact_transactions_for(["date_id", *txn_cols])
+    ln = star.fact_loan_applications if loan_cols is None else star.fact_loans_for(["date_id", *loan_cols])
+    return year_filter(t, year), year_filter(ln, year)
 
 
 def _in_calendar(df: DataFrame, star: Star) -> DataFrame:
@@ -36,7 +42,7 @@ def _in_calendar(df: DataFrame, star: Star) -> DataFrame:
 
 def summary_cards(star: Star, year: int | None = None) -> DataFrame:
     """Total revenue, transaction count, fraud rate and loan default rate."""
-    txns, loans = slice_year(star, year)
+    txns, loans = slice_year(star, year, ["amount", "is_fraud_flag"], ["approved", "defaulted"])
     t = _in_calendar(txns, star).agg(
         F.sum("amount").cast(MONEY_SUM).alias("total_revenue"),
         F.count("*").alias("total_transactions"),
@@ -51,21 +57,21 @@ def summary_cards(star: Star, year: int | None = None) -> DataFrame:
 
 
 def revenue_by_branch(star: Star, year: int | None = None) -> DataFrame:
-    txns, _ = slice_year(star, year)
+    txns, _ = slice_year(star, year, ["branch_sk", "amount"], [])
     b = bounded_broadcast(star.dim_branch.select("branch_sk", "branch_name"))
     return (txns.join(b, "branch_sk").groupBy("branch_name")
             .agg(F.count("*").alias("txn_count"), F.sum("amount").cast(MONEY_SUM).alias("total_revenue")))
 
 
 def fraud_by_month(star: Star, year: int | None = None) -> DataFrame:
-    txns, _ = slice_year(star, year)
+    txns, _ = slice_year(star, year, ["is_fraud_flag"], [])
     d = bounded_broadcast(star.dim_date.select("date_id", "year", "month"))
     return (txns.join(d, "date_id").groupBy("year", "month")
             .agg(F.count_if(F.col("is_fraud_flag")).alias("flagged_txns")))
 
 
 def defaults_by_product(star: Star, year: int | None = None) -> DataFrame:
-    _, loans = slice_year(star, year)
+    _, loans = slice_year(star, year, [], ["product_sk", "approved", "defaulted"])
     p = bounded_broadcast(star.dim_product.select("product_sk", "product_name"))
     return (loans.join(p, "product_sk").groupBy("product_name")
             .agg(F.count_if(F.col("approved")).alias("approved_loans"),
@@ -73,7 +79,7 @@ def defaults_by_product(star: Star, year: int | None = None) -> DataFrame:
 
 
 def year_slice_summary(star: Star, year: int) -> DataFrame:
-    txns, loans = slice_year(star, year)
+    txns, loans = slice_year(star, year, ["amount"], ["loan_amount"])
     m = combine_scalars(
         txns.agg(F.count("*").alias("t_n"), F.sum("amount").cast(MONEY_SUM).alias("t_s")),
         loans.agg(F.count("*").alias("l_n"), F.sum("loan_amount").cast(MONEY_SUM).alias("l_s")))

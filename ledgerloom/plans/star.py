@@ -175,6 +175,39 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {n: getattr(self, n) for n in STAGED_OUTPUTS}
 
+    @cached_property
+    def clean_transactions(self) -> DataFrame:
+        """Raw transactions whose account exists, without resolving any key."""
+        known = bounded_broadcast(self.raw.accounts.select("account_id")
+                                  .where(F.col("account_id").isNotNull()).distinct())
+        return self.raw.transactions.join(known, "account_id", "left_semi")
+
+    def fact_transactions_for(self, cols: list[str]) -> DataFrame:
+        """The transaction fact restricted to ``cols``, joining only the
+        dimensions those columns need.
+
+        Without account or customer keys, clean rows come from a semi join
+        with the account ids, and neither the account nor the customer
+        dimension (each a distributed sort) is built: both lookups match at
+        most one row, so skipping them keeps the fact's rows.  Branch and
+        product lookups always run, since a duplicated branch or product id
+        multiplies fact rows.
+        """
+        if "account_sk" in cols or "customer_sk" in cols:
+            return self.fact_transactions.select(*cols)
+        out = lookup_key(self.clean_transactions, self.dim_branch, "branch_id", "branch_sk")
+        out = lookup_key(out, self.dim_product, "product_id", "product_sk")
+        return out.withColumn("date_id", date_key(F.col("txn_date"))).select(*cols)
+
+    def fact_loans_for(self, cols: list[str]) -> DataFrame:
+        """The loan fact restricted to ``cols``; the customer dimension is
+        built only when ``customer_sk`` is asked for (its lookup is 1:1)."""
+        if "customer_sk" in cols:
+            return self.fact_loan_applications.select(*cols)
+        out = lookup_key(self.raw.loan_applications, self.dim_branch, "branch_id", "branch_sk")
+        out = lookup_key(out, self.dim_product, "product_id", "product_sk")
+        return out.withColumn("date_id", date_key(F.col("app_date"))).select(*cols)
+
 
 STAGED_OUTPUTS = ("dim_customer", "dim_branch", "dim_product", "dim_account", "dim_date",
                   "fact_transactions", "fact_loan_applications", "quarantine_transactions")

@@ -168,3 +168,10 @@ def test_one_key_two_current_another_none_fails(spark):
     from ledgerloom.operators.quality import version_counts
     r = version_counts(dim, "customer_id").first()
     assert r.bad_customers == 2 and r.current_rows == 2 and r.customers == 2
+
+
+def test_slim_fact_keeps_branch_fan_out(spark):
+    st = _star(spark, branches=[branch("BR001"), branch("BR001", name="BR001 BRANCH ")],
+               transactions=[txn("T1", "A1", D(2024, 1, 1), flag=True)])
+    assert st.fact_transactions_for(["date_id", "is_fraud_flag"]).count() == 2
+    assert kpis.fraud_rate(st).first().total_txns == 2
