@@ -199,6 +199,37 @@ class Star:
         out = lookup_key(out, self.dim_product, "product_id", "product_sk")
         return out.withColumn("date_id", date_key(F.col("txn_date"))).select(*cols)
 
+    @cached_property
+    def current_customers(self) -> DataFrame:
+        """customer_id -> attributes of its current (last) version, as an aggregate.
+
+        The last version in dim_customer's version order (effective date, then
+        name, dob, segment, city, province, NULLs first) is the maximum of
+        that struct, so no global sort is needed.
+        """
+        ordered = F.struct(F.col("record_date").alias("effective_date"),
+                           *[F.col(a) for a in CUSTOMER_ATTRS])
+        last = (clean_customers(self.raw.customers).where(F.col("customer_id").isNotNull())
+                .groupBy("customer_id").agg(F.max(ordered).alias("_v")))
+        return last.select("customer_id", *[F.col(f"_v.{a}").alias(a) for a in CUSTOMER_ATTRS])
+
+    def customer_fact(self, cols: list[str]) -> DataFrame:
+        """Fact rows with ``customer_id`` (and ``segment``) of the current
+        customer version their customer key points to, NULL when the fact row
+        has no customer key.
+
+        The fact's customer key is determined by its account, so this resolves
+        account -> first-receipt customer -> current version by aggregates and
+        joins, without building the dense keys of either dimension.
+        """
+        owners = first_accounts(self.raw.accounts).select("account_id", F.col("customer_id").alias("_owner"))
+        cur = self.current_customers.select(F.col("customer_id").alias("_owner"), "customer_id", "segment")
+        owned = owners.join(cur, "_owner", "left").drop("_owner")
+        rows = lookup_key(self.clean_transactions, self.dim_branch, "branch_id", "branch_sk")
+        rows = lookup_key(rows, self.dim_product, "product_id", "product_sk")
+        rows = rows.withColumn("date_id", date_key(F.col("txn_date")))
+        return rows.join(bounded_broadcast(owned), "account_id", "left").select(*cols)
+
     def fact_loans_for(self, cols: list[str]) -> DataFrame:
         """The loan fact restricted to ``cols``; the customer dimension is
         built only when ``customer_sk`` is asked for (its lookup is 1:1)."""
