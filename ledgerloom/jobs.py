@@ -533,3 +533,30 @@ def loan_default_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "loan-model")
     models.train_loan_model(feats, path)
     return models.score_loans(feats, path)
+
+
+def quarantine_every_reference(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine transactions that miss their account, branch or product, naming
+    the missed references; the rows are written to a fresh folder and read back."""
+    from ledgerloom.operators.quarantine import quarantine_all
+    from ledgerloom.session import new_work_dir
+    raw = read_all_raw(spark, folder)
+    _, rejected = quarantine_all(raw.transactions, {
+        "account_id": (raw.accounts, "account_id"),
+        "branch_id": (raw.branches, "branch_id"),
+        "product_id": (raw.products, "product_id"),
+    }, reason_col="reason")
+    path = new_work_dir(spark, "quarantine-all")
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+QUARANTINE_ALL_KEYS_SQL = """
+WITH r AS (
+  SELECT t.*, concat_ws(',',
+      CASE WHEN NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = t.account_id) THEN 'account_id' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM branches b WHERE b.branch_id = t.branch_id) THEN 'branch_id' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = t.product_id) THEN 'product_id' END)
+    AS reason
+  FROM transactions t)
+SELECT * FROM r WHERE reason <> ''"""

@@ -22,6 +22,8 @@ PAIRS = [
     (jobs.raw_table_profile, jobs.RAW_PROFILE_SQL),
     (jobs.compare_transaction_copies, jobs.COMPARE_RESULTS_SQL),
     (jobs.quarantined_transactions, star.QUARANTINE_TRANSACTIONS_SQL),
+    (jobs.quarantine_every_reference, jobs.QUARANTINE_ALL_KEYS_SQL),
+    (jobs.quarantine_replay, jobs.QUARANTINE_REPLAY_SQL),
     (jobs.clean_transactions, star.CLEAN_TRANSACTIONS_SQL),
     (jobs.orphan_rows, checks.ORPHAN_ROWS_SQL),
     (jobs.dim_customer, star.DIM_CUSTOMER_SQL),
