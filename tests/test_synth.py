@@ -1,0 +1,35 @@
+"""Synthesis is reproducible, sized as asked, and plants its defects."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from helpers import D, customer, raw_tables
+from ledgerloom.operators.synth import END, add_history, synth_tables
+from oracle import multiset
+
+
+def test_synthesis_sizes_and_reproducibility(spark):
+    a = synth_tables(spark, 300, 400, 5000, 200, n_branches=5, seed=3)
+    b = synth_tables(spark, 300, 400, 5000, 200, n_branches=5, seed=3)
+    assert a["accounts"].count() == 400 and a["transactions"].count() == 5000
+    assert a["loan_applications"].count() == 200 and a["branches"].count() == 5
+    assert a["customers"].select("customer_id").distinct().count() == 300
+    assert multiset(a["transactions"].collect()) == multiset(b["transactions"].repartition(7).collect())
+    orphans = a["transactions"].join(a["accounts"], "account_id", "left_anti").count()
+    assert 0 < orphans < 60
+    loans = a["loan_applications"]
+    assert loans.where(F.col("defaulted") & ~F.col("approved")).count() == 0
+
+
+def test_history_adds_later_records_within_range(spark):
+    rows = [customer(f"C{i}", D(2023, 1, 1) + dt.timedelta(days=i)) for i in range(400)]
+    base = raw_tables(spark, customers=rows).customers
+    out = add_history(base, "customer_id", "record_date", rate=0.15, seed=5)
+    added = out.subtract(base)
+    n = added.count()
+    assert 30 <= n <= 90
+    joined = added.alias("n").join(base.alias("o"), "customer_id")
+    gaps = joined.select(F.datediff("n.record_date", "o.record_date").alias("g")).collect()
+    assert all(60 <= r.g <= 500 for r in gaps)
+    assert added.where(F.col("record_date") > F.lit(END)).count() == 0
