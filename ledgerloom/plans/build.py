@@ -73,3 +73,21 @@ def csv_roundtrip(spark: SparkSession, outputs: dict[str, DataFrame], root: str)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB): the row counts a build, a load and a CSV round trip report.
+
+def _count_sql(tables, extra: str = "") -> str:
+    from ledgerloom.plans.star import STAR_CTES_SQL
+    parts = [f"SELECT '{t}' AS table_name, count(*)::BIGINT AS n_rows{extra} FROM {t}" for t in tables]
+    return STAR_CTES_SQL + " UNION ALL ".join(parts)
+
+
+_STAR_SEVEN = ("dim_customer", "dim_branch", "dim_product", "dim_account", "dim_date", "fact_transactions",
+               "fact_loan_applications")
+
+BUILD_COUNTS_SQL = (_count_sql((*_STAR_SEVEN, "quarantine_transactions"))
+                    + " UNION ALL SELECT 'data_quality_log', 11::BIGINT")
+LOAD_COUNTS_SQL = _count_sql(_STAR_SEVEN)
+CSV_ROUNDTRIP_SQL = (_count_sql((*_STAR_SEVEN, "quarantine_transactions"), ", true AS same_content")
+                     + " UNION ALL SELECT 'data_quality_log', 11::BIGINT, true")

@@ -297,3 +297,58 @@ _FK_SQL = " UNION ALL ".join(
 CONSTRAINTS_SQL = STAR_CTES_SQL + f""",
 v AS ({_PK_SQL} UNION ALL {_NN_SQL} UNION ALL {_FK_SQL})
 SELECT table_name, column_name, kind, violations::BIGINT AS violations, violations = 0 AS passed FROM v"""
+
+
+QUALITY_LOG_SQL = STAR_CTES_SQL + f""",
+m AS (
+  SELECT
+    (SELECT count(*) FROM customers) - (SELECT count(*) FROM cust_dedup) AS dropped_rows,
+    (SELECT count_if(city IS NULL) FROM cust_dedup) AS missing_count,
+    (SELECT count(*) FROM dim_customer) AS version_rows,
+    (SELECT count(DISTINCT customer_id) FROM dim_customer) AS customers,
+    (SELECT count_if(is_current) FROM dim_customer) AS current_rows,
+    (SELECT count(*) FROM (SELECT customer_id FROM dim_customer GROUP BY 1 HAVING count_if(is_current) <> 1))
+      AS bad_customers,
+    (SELECT count(*) FROM dim_account) AS acct_child_rows,
+    (SELECT count_if(NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.customer_id = a.customer_id))
+       FROM dim_account a) AS acct_orphan_rows,
+    (SELECT count(*) FROM dim_date) AS days,
+    (SELECT min(full_date) FROM dim_date) AS first_day,
+    (SELECT max(full_date) FROM dim_date) AS last_day,
+    (SELECT count(*) FROM transactions) AS raw_rows,
+    (SELECT count_if(NOT EXISTS (SELECT 1 FROM dim_account a WHERE a.account_id = t.account_id))
+       FROM transactions t) AS txn_orphan_rows,
+    (SELECT count(*) FROM clean_transactions) AS clean_rows,
+    (SELECT count(*) FROM quarantine_transactions) AS quarantined_rows,
+    (SELECT count(*) FROM fact_transactions) AS fact_txn_rows,
+    (SELECT count(*) FROM loan_applications) AS loan_child_rows,
+    (SELECT count_if(NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.customer_id = l.customer_id))
+       FROM loan_applications l) AS loan_orphan_rows,
+    (SELECT count(*) FROM fact_loan_applications) AS fact_loan_rows)
+SELECT * FROM (
+  SELECT 1 AS check_order, 'dedup_exact_rows' AS check_name, 'customers' AS table_name, true AS passed,
+         printf('removed %d customer rows that exactly repeated another row', dropped_rows) AS detail FROM m
+  UNION ALL SELECT 2, 'null_city_handling', 'customers', true,
+         printf('%d customer rows had no city; set to ''Unknown'' and kept', missing_count) FROM m
+  UNION ALL SELECT 3, 'scd2_build', 'dim_customer', true,
+         printf('%d versions for %d distinct customers', version_rows, customers) FROM m
+  UNION ALL SELECT 4, 'scd2_one_current_per_customer', 'dim_customer', bad_customers = 0,
+         printf('%d current versions for %d customers; %d customers without exactly one',
+                current_rows, customers, bad_customers) FROM m
+  UNION ALL SELECT 5, 'fk_integrity_account_customer', 'dim_account', acct_orphan_rows = 0,
+         printf('%d of %d accounts name a customer_id missing from dim_customer', acct_orphan_rows,
+                acct_child_rows) FROM m
+  UNION ALL SELECT 6, 'dim_date_build', 'dim_date', true,
+         printf('%d calendar days from %s to %s', days, first_day, last_day) FROM m
+  UNION ALL SELECT 7, 'fk_integrity_txn_account', 'fact_transactions', true,
+         printf('%d of %d transactions (%.3f%%) name a missing account and were quarantined',
+                txn_orphan_rows, raw_rows, {pct_sql("txn_orphan_rows", "raw_rows", 3)}) FROM m
+  UNION ALL SELECT 8, 'row_count_reconciliation', 'fact_transactions', clean_rows + quarantined_rows = raw_rows,
+         printf('raw %d = clean %d + quarantined %d', raw_rows, clean_rows, quarantined_rows) FROM m
+  UNION ALL SELECT 9, 'fact_transactions_build', 'fact_transactions', true,
+         printf('%d transaction fact rows with resolved keys', fact_txn_rows) FROM m
+  UNION ALL SELECT 10, 'fk_integrity_loan_customer', 'fact_loan_applications', loan_orphan_rows = 0,
+         printf('%d of %d loan applications name a customer_id missing from dim_customer',
+                loan_orphan_rows, loan_child_rows) FROM m
+  UNION ALL SELECT 11, 'fact_loans_build', 'fact_loan_applications', true,
+         printf('%d loan fact rows with resolved keys', fact_loan_rows) FROM m)"""

@@ -105,3 +105,15 @@ class BuildStore:
         if b is None:
             raise FileNotFoundError(f"no published build under {self.root}")
         return self.spark.read.parquet(self.table_path(b, table))
+
+
+def _partition_summary_sql() -> str:
+    from ledgerloom.plans.star import STAR_CTES_SQL
+    return STAR_CTES_SQL + """
+SELECT (date_id // 10000)::INT AS year, count(*)::BIGINT AS n_rows,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM fact_transactions GROUP BY 1"""
+
+
+# Reference SQL (DuckDB) for the year partitions of the transaction fact.
+FACT_BY_YEAR_SQL = _partition_summary_sql()

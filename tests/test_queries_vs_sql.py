@@ -5,7 +5,8 @@ import os
 import pytest
 
 from ledgerloom import jobs
-from ledgerloom.plans import checks, dashboard, kpis, reports, star
+from ledgerloom.plans import build, checks, dashboard, kpis, reports, star
+from ledgerloom.sources import warehouse
 from oracle import assert_same
 
 PAIRS = [
@@ -59,6 +60,11 @@ PAIRS = [
     (jobs.reconciliation_check, checks.RECONCILIATION_SQL),
     (jobs.reconciliation_with_tolerance, checks.RECONCILIATION_TOLERANCE_SQL),
     (jobs.constraint_checks, checks.CONSTRAINTS_SQL),
+    (jobs.quality_log, checks.QUALITY_LOG_SQL),
+    (jobs.build_and_publish, build.BUILD_COUNTS_SQL),
+    (jobs.load_star_tables, build.LOAD_COUNTS_SQL),
+    (jobs.staging_csv_roundtrip, build.CSV_ROUNDTRIP_SQL),
+    (jobs.fact_by_year_layout, warehouse.FACT_BY_YEAR_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
