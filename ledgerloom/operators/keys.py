@@ -158,14 +158,55 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= limit else df
 
 
+HOT_KEY_PCT = 0.5
+HOT_SAMPLE_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, key: str, min_pct: float = HOT_KEY_PCT, seed: int = 13) -> DataFrame:
+    """Keys holding at least about ``min_pct`` percent of ``df``'s rows, found
+    from a seeded sample of about HOT_SAMPLE_ROWS rows.  At most
+    ``200 / min_pct`` keys qualify, so the result is small by construction."""
+    rows = df.select(key).where(F.col(key).isNotNull())
+    n = rows.count()
+    fraction = min(1.0, HOT_SAMPLE_ROWS / max(n, 1))
+    sample = rows.sample(False, fraction, seed) if fraction < 1 else rows
+    threshold = max(1.0, min_pct / 200.0 * n * fraction)  # half the target share, in sampled rows
+    return sample.groupBy(key).count().where(F.col("count") >= threshold).select(key)
+
+
+def skew_split_join(fact: DataFrame, side: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Join ``fact`` to a ``side`` too large to broadcast, safely for hot keys.
+
+    Rows of the fact's hot keys are joined to a broadcast of just those keys'
+    side rows; all other rows take the ordinary shuffle join, where no key
+    can dominate a task.  The result equals ``fact.join(side, on, how)``.
+    """
+    hot = F.broadcast(hot_keys(fact, on).persist(StorageLevel.MEMORY_AND_DISK))
+    side_hot = bounded_broadcast(side.join(hot, on, "left_semi"))
+    fact_hot = fact.join(hot, on, "left_semi")
+    fact_rest = fact.join(hot, on, "left_anti")
+    return fact_hot.join(side_hot, on, how).unionByName(fact_rest.join(side, on, how))
+
+
+def lookup_side_join(fact: DataFrame, side: DataFrame, on: str, how: str = "left",
+                     max_rows: int | None = None) -> DataFrame:
+    """Join ``fact`` to a lookup ``side``: broadcast when its counted size
+    allows, otherwise a shuffle join with hot keys split off."""
+    limit = broadcast_max_rows(side.sparkSession) if max_rows is None else max_rows
+    side = side.persist(StorageLevel.MEMORY_AND_DISK)
+    if side.count() <= limit:
+        return fact.join(F.broadcast(side), on, how)
+    return skew_split_join(fact, side, on, how)
+
+
 def lookup_key(fact: DataFrame, dim: DataFrame, on: str, sk: str,
                max_rows: int | None = None) -> DataFrame:
     """Left lookup of a surrogate key by natural key; a miss or NULL gives NULL.
 
     A natural key matching k dimension rows yields k output rows.
     """
-    side = bounded_broadcast(dim.select(on, sk).where(F.col(on).isNotNull()), max_rows)
-    return fact.join(side, on, "left")
+    side = dim.select(on, sk).where(F.col(on).isNotNull())
+    return lookup_side_join(fact, side, on, "left", max_rows)
 
 
 def lookup_via(fact: DataFrame, bridge: DataFrame, dim_current: DataFrame, on: str, via: str,
@@ -177,4 +218,41 @@ def lookup_via(fact: DataFrame, bridge: DataFrame, dim_current: DataFrame, on: s
     """
     step = (bridge.select(on, via).where(F.col(on).isNotNull())
             .join(dim_current.select(via, sk), via, "left").select(on, sk))
-    return fact.join(bounded_broadcast(step, max_rows), on, "left")
+    return lookup_side_join(fact, step, on, "left", max_rows)
+
+
+def carry_forward(idx: Indexed, key: str, flag: str, values: Sequence[str],
+                  prefix: str = "cf_") -> DataFrame:
+    """For each row, ``values`` of the latest row at or before it in the
+    global order that has ``flag`` true and the same ``key``; NULL if none.
+
+    This is an as-of lookup without a range join: within each bucket of
+    consecutive positions a running ``last`` carries the latest flagged row;
+    a small per-bucket summary (at most MAX_BUCKETS rows) carries it across
+    bucket edges.  No task holds more than one bucket, however many rows a
+    key has, and nothing fans out.
+    """
+    spark = idx.df.sparkSession
+    g = F.col(idx.column)
+    b_rows = idx.bucket_rows()
+    bucket = F.floor(g / F.lit(b_rows)).cast("long")
+    packed = F.struct(g.alias("_pos"), F.col(key).alias("_k"), *[F.col(v) for v in values])
+    w = Window.partitionBy("_bkt").orderBy(idx.column).rowsBetween(Window.unboundedPreceding, 0)
+    df = idx.df.withColumn("_bkt", bucket)
+    df = df.withColumn("_in", F.last(F.when(F.col(flag), packed), ignorenulls=True).over(w))
+    n_buckets = max(1, -(-idx.n_rows // b_rows))
+    last_per_bucket = (idx.df.where(F.col(flag)).groupBy(bucket.alias("_bkt"))
+                       .agg(F.max(packed).alias("_last")))
+    # One row per bucket, however sparse the flagged rows are: a small table.
+    all_buckets = spark.range(n_buckets).withColumnRenamed("id", "_bkt")
+    before = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (all_buckets.join(last_per_bucket, "_bkt", "left")
+             .withColumn("_carry", F.last("_last", ignorenulls=True).over(before))
+             .select("_bkt", "_carry"))
+    df = df.join(F.broadcast(carry), "_bkt", "left")
+    chosen = F.coalesce(F.col("_in"), F.col("_carry"))
+    df = df.withColumn("_chosen", chosen)
+    same = F.col("_chosen._k").eqNullSafe(F.col(key))
+    for v in values:
+        df = df.withColumn(prefix + v, F.when(same, F.col(f"_chosen.{v}")))
+    return df.drop("_bkt", "_in", "_carry", "_chosen")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import date_key
 from ledgerloom.operators.calendar import build_dim_date as _calendar, date_spine
 from ledgerloom.operators.clean import dedup_exact, dedup_keep_first, fill_missing, normalize_column
-from ledgerloom.operators.keys import add_small_surrogate_key, add_surrogate_key, bounded_broadcast, lookup_key
+from ledgerloom.operators.keys import (add_small_surrogate_key, add_surrogate_key, bounded_broadcast,
+                                      lookup_key, lookup_side_join)
 from ledgerloom.operators.scd2 import current_rows, scd2, scd2_tracked
 from ledgerloom.schemas import RAW_SCHEMAS, columns
 from ledgerloom.sources.raw import RawTables
@@ -91,8 +92,8 @@ def route_transactions(transactions: DataFrame, dim_account: DataFrame,
     A row whose ``account_sk`` is NULL has a NULL or unknown account: it is a
     quarantine row.  One join serves both the fact and the quarantine.
     """
-    keys = bounded_broadcast(account_customer_keys(dim_account, dim_customer))
-    return transactions.join(keys, "account_id", "left")
+    keys = account_customer_keys(dim_account, dim_customer)
+    return lookup_side_join(transactions, keys, "account_id", "left")
 
 
 def fact_from_routed(routed: DataFrame, dim_branch: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def build_fact_loans(loans: DataFrame, dim_customer: DataFrame, dim_branch: Data
                      dim_product: DataFrame) -> DataFrame:
     """Loan fact: current customer, branch and product keys; no loan is quarantined."""
     cur = current_rows(dim_customer, "customer_id", "customer_sk")
-    out = loans.join(bounded_broadcast(cur), "customer_id", "left")
+    out = lookup_side_join(loans, cur, "customer_id", "left")
     out = lookup_key(out, dim_branch, "branch_id", "branch_sk")
     out = lookup_key(out, dim_product, "product_id", "product_sk")
     return out.select(
@@ -178,9 +179,9 @@ class Star:
     @cached_property
     def clean_transactions(self) -> DataFrame:
         """Raw transactions whose account exists, without resolving any key."""
-        known = bounded_broadcast(self.raw.accounts.select("account_id")
-                                  .where(F.col("account_id").isNotNull()).distinct())
-        return self.raw.transactions.join(known, "account_id", "left_semi")
+        known = (self.raw.accounts.select("account_id")
+                 .where(F.col("account_id").isNotNull()).distinct())
+        return lookup_side_join(self.raw.transactions, known, "account_id", "left_semi")
 
     def fact_transactions_for(self, cols: list[str]) -> DataFrame:
         """The transaction fact restricted to ``cols``, joining only the
@@ -228,7 +229,7 @@ class Star:
         rows = lookup_key(self.clean_transactions, self.dim_branch, "branch_id", "branch_sk")
         rows = lookup_key(rows, self.dim_product, "product_id", "product_sk")
         rows = rows.withColumn("date_id", date_key(F.col("txn_date")))
-        return rows.join(bounded_broadcast(owned), "account_id", "left").select(*cols)
+        return lookup_side_join(rows, owned, "account_id", "left").select(*cols)
 
     def fact_loans_for(self, cols: list[str]) -> DataFrame:
         """The loan fact restricted to ``cols``; the customer dimension is

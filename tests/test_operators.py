@@ -175,3 +175,31 @@ def test_slim_fact_keeps_branch_fan_out(spark):
                transactions=[txn("T1", "A1", D(2024, 1, 1), flag=True)])
     assert st.fact_transactions_for(["date_id", "is_fraud_flag"]).count() == 2
     assert kpis.fraud_rate(st).first().total_txns == 2
+
+
+def test_shuffle_path_with_hot_key_matches_broadcast_path(spark):
+    # One account carries a third of the transactions (made-up skewed input).
+    rows = [txn(f"T{i}", "A1" if i % 3 == 0 else f"A{i % 50 + 2}", D(2024, 1, 1 + i % 28)) for i in range(600)]
+    accts = [account("A1", "C1")] + [account(f"A{i}", "C1") for i in range(2, 60)]
+    st = _star(spark, accounts=accts, transactions=rows)
+    expected = sorted(map(tuple, st.fact_transactions.collect()))
+    spark.conf.set("ledgerloom.broadcast.maxRows", "5")
+    try:
+        st2 = _star(spark, accounts=accts, transactions=rows)
+        got = sorted(map(tuple, st2.fact_transactions.collect()))
+    finally:
+        spark.conf.unset("ledgerloom.broadcast.maxRows")
+    assert got == expected
+
+
+def test_carry_forward_across_bucket_edges(spark, monkeypatch):
+    monkeypatch.setattr(keys_mod, "DEFAULT_BUCKET_ROWS", 4)
+    # Key k1: versions at t=0 and t=7, facts elsewhere; k2: a fact before its first version.
+    rows = [("k1", 0, True, "a"), ("k1", 1, False, None), ("k1", 2, False, None), ("k1", 5, False, None),
+            ("k1", 6, False, None), ("k1", 7, True, "b"), ("k1", 9, False, None), ("k1", 11, False, None),
+            ("k2", 0, False, None), ("k2", 3, True, "c"), ("k2", 4, False, None)]
+    df = spark.createDataFrame(rows, "k string, t int, flag boolean, v string")
+    out = keys_mod.carry_forward(keys_mod.global_index(df, ["k", "t"]), "k", "flag", ["v"])
+    got = {(r.k, r.t): r.cf_v for r in out.where(~F.col("flag")).collect()}
+    assert got == {("k1", 1): "a", ("k1", 2): "a", ("k1", 5): "a", ("k1", 6): "a", ("k1", 9): "b",
+                   ("k1", 11): "b", ("k2", 0): None, ("k2", 4): "c"}
