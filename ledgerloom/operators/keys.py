@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,12 +147,14 @@ def renumber(df: DataFrame, position: str, n_rows_hint: int, name: str) -> DataF
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only when its counted size is within the limit.
 
-    The side is persisted while it is counted, so the size check and the
-    join share one computation.  Beyond the limit the join falls back to a
-    shuffle join, where adaptive execution splits skewed partitions.
+    The side is checkpointed to the shared folder before it is counted, so
+    the size check and the join share one computation, the join reads a
+    lineage-free input, and no cached plan stays pinned in the driver.
+    Beyond the limit the join falls back to a shuffle join, where adaptive
+    execution splits skewed partitions.
     """
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.checkpoint(eager=True)
     n = df.count()
     return F.broadcast(df) if n <= limit else df
 
@@ -181,7 +182,7 @@ def skew_split_join(fact: DataFrame, side: DataFrame, on: str, how: str = "left"
     side rows; all other rows take the ordinary shuffle join, where no key
     can dominate a task.  The result equals ``fact.join(side, on, how)``.
     """
-    hot = F.broadcast(hot_keys(fact, on).persist(StorageLevel.MEMORY_AND_DISK))
+    hot = F.broadcast(hot_keys(fact, on).checkpoint(eager=True))
     side_hot = bounded_broadcast(side.join(hot, on, "left_semi"))
     fact_hot = fact.join(hot, on, "left_semi")
     fact_rest = fact.join(hot, on, "left_anti")
@@ -193,7 +194,7 @@ def lookup_side_join(fact: DataFrame, side: DataFrame, on: str, how: str = "left
     """Join ``fact`` to a lookup ``side``: broadcast when its counted size
     allows, otherwise a shuffle join with hot keys split off."""
     limit = broadcast_max_rows(side.sparkSession) if max_rows is None else max_rows
-    side = side.persist(StorageLevel.MEMORY_AND_DISK)
+    side = side.checkpoint(eager=True)
     if side.count() <= limit:
         return fact.join(F.broadcast(side), on, how)
     return skew_split_join(fact, side, on, how)
