@@ -73,8 +73,8 @@ def customer_key_via_account(spark: SparkSession, folder: str) -> DataFrame:
     st = load_star(spark, folder)
     txns = st.raw.transactions.select("transaction_id", "received_at", "account_id")
     keys = star_plan.account_customer_keys(st.dim_account, st.dim_customer).select("account_id", "customer_sk")
-    from ledgerloom.operators.keys import bounded_broadcast
-    return txns.join(bounded_broadcast(keys), "account_id", "left") \
+    from ledgerloom.operators.keys import lookup_side_join
+    return lookup_side_join(txns, keys, "account_id", "left") \
         .select("transaction_id", "received_at", "account_id", "customer_sk")
 
 
@@ -458,15 +458,15 @@ def active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     hot settlement account contributes one row per month to the join with
     the account dimension, then HyperLogLog counts customers per month.
     """
-    from ledgerloom.operators.keys import bounded_broadcast
+    from ledgerloom.operators.keys import lookup_side_join
     from ledgerloom.operators.sketches import approx_distinct_by
     st = load_star(spark, folder)
     clean = st.routed_transactions.where(F.col("account_sk").isNotNull() & F.col("txn_date").isNotNull())
     pairs = clean.select(F.year("txn_date").alias("year"), F.month("txn_date").alias("month"),
                          "account_id").distinct()
-    owners = bounded_broadcast(st.dim_account.select("account_id", "customer_id"))
-    return approx_distinct_by(pairs.join(owners, "account_id"), ["year", "month"], "customer_id",
-                              "active_customers_est")
+    owners = st.dim_account.select("account_id", "customer_id")
+    return approx_distinct_by(lookup_side_join(pairs, owners, "account_id", "inner"), ["year", "month"],
+                              "customer_id", "active_customers_est")
 
 
 def amount_quantiles_by_product(spark: SparkSession, folder: str) -> DataFrame:

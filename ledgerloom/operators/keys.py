@@ -144,7 +144,7 @@ def renumber(df: DataFrame, position: str, n_rows_hint: int, name: str) -> DataF
             .drop("_bkt", "_off"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, materialize: bool = True) -> DataFrame:
     """Broadcast ``df`` only when its counted size is within the limit.
 
     The side is checkpointed to the shared folder before it is counted, so
@@ -152,9 +152,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     lineage-free input, and no cached plan stays pinned in the driver.
     Beyond the limit the join falls back to a shuffle join, where adaptive
     execution splits skewed partitions.
+
+    With ``materialize=False`` (for inputs that are cached already, such as
+    the branch, product and calendar dimensions) the side is counted as it
+    is.
     """
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    df = df.checkpoint(eager=True)
+    if materialize:
+        df = df.checkpoint(eager=True)
     n = df.count()
     return F.broadcast(df) if n <= limit else df
 
@@ -190,24 +195,26 @@ def skew_split_join(fact: DataFrame, side: DataFrame, on: str, how: str = "left"
 
 
 def lookup_side_join(fact: DataFrame, side: DataFrame, on: str, how: str = "left",
-                     max_rows: int | None = None) -> DataFrame:
+                     max_rows: int | None = None, materialize: bool = True) -> DataFrame:
     """Join ``fact`` to a lookup ``side``: broadcast when its counted size
-    allows, otherwise a shuffle join with hot keys split off."""
+    allows, otherwise a shuffle join with hot keys split off.  ``materialize``
+    as in :func:`bounded_broadcast`."""
     limit = broadcast_max_rows(side.sparkSession) if max_rows is None else max_rows
-    side = side.checkpoint(eager=True)
+    if materialize:
+        side = side.checkpoint(eager=True)
     if side.count() <= limit:
         return fact.join(F.broadcast(side), on, how)
     return skew_split_join(fact, side, on, how)
 
 
 def lookup_key(fact: DataFrame, dim: DataFrame, on: str, sk: str,
-               max_rows: int | None = None) -> DataFrame:
+               max_rows: int | None = None, materialize: bool = True) -> DataFrame:
     """Left lookup of a surrogate key by natural key; a miss or NULL gives NULL.
 
     A natural key matching k dimension rows yields k output rows.
     """
     side = dim.select(on, sk).where(F.col(on).isNotNull())
-    return lookup_side_join(fact, side, on, "left", max_rows)
+    return lookup_side_join(fact, side, on, "left", max_rows, materialize)
 
 
 def lookup_via(fact: DataFrame, bridge: DataFrame, dim_current: DataFrame, on: str, via: str,

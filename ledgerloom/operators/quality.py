@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import pct
-from ledgerloom.operators.keys import bounded_broadcast
+from ledgerloom.operators.keys import lookup_side_join
 from ledgerloom.operators.quarantine import parent_keys
 
 
@@ -55,7 +55,7 @@ def orphan_count(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
                  prefix: str) -> DataFrame:
     """Child rows, and child rows whose key is NULL or finds no parent key."""
     keys = parent_keys(parent, parent_key, key).withColumn("_hit", F.lit(True))
-    joined = child.select(key).join(bounded_broadcast(keys), key, "left")
+    joined = lookup_side_join(child.select(key), keys, key, "left")
     return joined.agg(F.count("*").alias(f"{prefix}_child_rows"),
                       F.count_if(F.col("_hit").isNull()).alias(f"{prefix}_orphan_rows"))
 

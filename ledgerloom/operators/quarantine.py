@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keys import bounded_broadcast
+from ledgerloom.operators.keys import lookup_side_join
 
 
 def parent_keys(parent: DataFrame, key: str, as_name: str | None = None) -> DataFrame:
@@ -18,13 +18,13 @@ def parent_keys(parent: DataFrame, key: str, as_name: str | None = None) -> Data
 def matched(df: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Rows whose ``key`` equals some parent key (semi join); each row once."""
     keys = parent_keys(parent, parent_key or key, key)
-    return df.join(bounded_broadcast(keys), key, "left_semi")
+    return lookup_side_join(df, keys, key, "left_semi")
 
 
 def orphans(df: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Rows whose ``key`` is NULL or equals no parent key (anti join)."""
     keys = parent_keys(parent, parent_key or key, key)
-    return df.join(bounded_broadcast(keys), key, "left_anti")
+    return lookup_side_join(df, keys, key, "left_anti")
 
 
 def quarantine(df: DataFrame, parent: DataFrame, key: str,
@@ -50,7 +50,7 @@ def quarantine_all(df: DataFrame, parents: Mapping[str, tuple[DataFrame, str]],
     for i, (col, (parent, pcol)) in enumerate(parents.items()):
         m = f"_hit{i}"
         keys = parent_keys(parent, pcol, col).withColumn(m, F.lit(True))
-        out = out.join(bounded_broadcast(keys), col, "left")
+        out = lookup_side_join(out, keys, col, "left")
         markers.append((col, m))
     misses = [F.when(F.col(m).isNull(), F.lit(c)) for c, m in markers]
     out = out.withColumn(reason_col, F.concat_ws(",", *misses))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import pct
 from ledgerloom.operators.clean import dedup_exact
-from ledgerloom.operators.keys import bounded_broadcast
+from ledgerloom.operators.keys import bounded_broadcast, lookup_side_join
 from ledgerloom.operators.quality import (combine_scalars, duplicate_rows, explode_rows,
                                           missing_count, orphan_count, version_counts)
 from ledgerloom.operators.quarantine import parent_keys
@@ -178,7 +178,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         probe = df
         for i, (col, parent) in enumerate(fks.items()):
             keys = parent_keys(tables[parent], col).withColumn(f"_hit{i}", F.lit(True))
-            probe = probe.join(bounded_broadcast(keys), col, "left")
+            probe = lookup_side_join(probe, keys, col, "left")
         aggs = [F.count("*").alias("_rows"), F.count_distinct(pk).alias("_pk_distinct")]
         aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in NOT_NULL.get(table, [])]
         aggs += [F.count_if(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull()).alias(f"_fk_{col}")
@@ -208,7 +208,7 @@ def orphan_rows(star: Star) -> DataFrame:
     ]
     parts = []
     for rel, child, row_id, key, keys in rels:
-        miss = child.select(row_id, key).join(bounded_broadcast(keys), key, "left_anti")
+        miss = lookup_side_join(child.select(row_id, key), keys, key, "left_anti")
         parts.append(miss.select(F.lit(rel).alias("relation"), F.col(row_id).alias("row_id"),
                                  F.col(key).alias("key_value")))
     return reduce(lambda a, b: a.unionByName(b), parts)

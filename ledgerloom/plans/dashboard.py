@@ -37,7 +37,7 @@ def slice_year(star: Star, year: int | None, txn_cols: list[str] | None = None,
 
 
 def _in_calendar(df: DataFrame, star: Star) -> DataFrame:
-    return df.join(bounded_broadcast(star.dim_date.select("date_id")), "date_id", "left_semi")
+    return df.join(bounded_broadcast(star.dim_date.select("date_id"), materialize=False), "date_id", "left_semi")
 
 
 def summary_cards(star: Star, year: int | None = None) -> DataFrame:
@@ -58,21 +58,21 @@ def summary_cards(star: Star, year: int | None = None) -> DataFrame:
 
 def revenue_by_branch(star: Star, year: int | None = None) -> DataFrame:
     txns, _ = slice_year(star, year, ["branch_sk", "amount"], [])
-    b = bounded_broadcast(star.dim_branch.select("branch_sk", "branch_name"))
+    b = bounded_broadcast(star.dim_branch.select("branch_sk", "branch_name"), materialize=False)
     return (txns.join(b, "branch_sk").groupBy("branch_name")
             .agg(F.count("*").alias("txn_count"), F.sum("amount").cast(MONEY_SUM).alias("total_revenue")))
 
 
 def fraud_by_month(star: Star, year: int | None = None) -> DataFrame:
     txns, _ = slice_year(star, year, ["is_fraud_flag"], [])
-    d = bounded_broadcast(star.dim_date.select("date_id", "year", "month"))
+    d = bounded_broadcast(star.dim_date.select("date_id", "year", "month"), materialize=False)
     return (txns.join(d, "date_id").groupBy("year", "month")
             .agg(F.count_if(F.col("is_fraud_flag")).alias("flagged_txns")))
 
 
 def defaults_by_product(star: Star, year: int | None = None) -> DataFrame:
     _, loans = slice_year(star, year, [], ["product_sk", "approved", "defaulted"])
-    p = bounded_broadcast(star.dim_product.select("product_sk", "product_name"))
+    p = bounded_broadcast(star.dim_product.select("product_sk", "product_name"), materialize=False)
     return (loans.join(p, "product_sk").groupBy("product_name")
             .agg(F.count_if(F.col("approved")).alias("approved_loans"),
                  F.count_if(F.col("defaulted")).alias("defaults")))

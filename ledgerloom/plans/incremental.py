@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import date_key, utc_date
 from ledgerloom.operators.clean import dedup_exact, dedup_keep_first
-from ledgerloom.operators.keys import bounded_broadcast, global_index, neighbour_within
+from ledgerloom.operators.keys import bounded_broadcast, global_index, lookup_side_join, neighbour_within
 from ledgerloom.plans.star import (CUSTOMER_ATTRS, Star, account_customer_keys, clean_customers,
                                    fact_from_routed)
 from ledgerloom.schemas import columns
@@ -77,7 +77,7 @@ def replay_quarantine(transactions: DataFrame, accounts: DataFrame) -> DataFrame
     """Rows quarantined on arrival (no account record received by then, or a
     NULL account) and whether each resolves once every account is in."""
     first_seen = accounts.groupBy("account_id").agg(F.min("received_at").alias("_first"))
-    t = transactions.join(bounded_broadcast(first_seen), "account_id", "left")
+    t = lookup_side_join(transactions, first_seen, "account_id", "left")
     held = t.where(F.col("_first").isNull() | (F.col("_first") > F.col("received_at")))
     return held.select("transaction_id", "received_at", "account_id",
                        F.col("_first").isNotNull().alias("resolved"))
@@ -135,9 +135,9 @@ class IncrementalFactLoader:
         and is recorded on its own.  ``stop_after`` ends the run after that
         many batches, as an interrupted run would.  Returns the batches loaded.
         """
-        keys = bounded_broadcast(account_customer_keys(star.dim_account, star.dim_customer))
-        branch = bounded_broadcast(star.dim_branch.select("branch_id", "branch_sk"))
-        product = bounded_broadcast(star.dim_product.select("product_id", "product_sk"))
+        keys = account_customer_keys(star.dim_account, star.dim_customer).checkpoint(eager=True)
+        branch = bounded_broadcast(star.dim_branch.select("branch_id", "branch_sk"), materialize=False)
+        product = bounded_broadcast(star.dim_product.select("product_id", "product_sk"), materialize=False)
         done = self.loaded()
         pending = [m for m in arrival_months(transactions) if m.year * 100 + m.month not in done]
         if stop_after is not None:
@@ -151,7 +151,7 @@ class IncrementalFactLoader:
             rows = transactions.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
             day = utc_date(F.col("received_at"))
             rows = rows.withColumn("batch", (F.year(day) * 100 + F.month(day)).cast("int"))
-            routed = rows.join(keys, "account_id", "left")
+            routed = lookup_side_join(rows, keys, "account_id", "left", materialize=False)
             clean = routed.where(F.col("account_sk").isNotNull()).join(branch, "branch_id", "left") \
                 .join(product, "product_id", "left")
             fact = clean.select(*_fact_columns(), "batch")

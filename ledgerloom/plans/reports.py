@@ -45,7 +45,7 @@ def customer_activity(star: Star) -> DataFrame:
     """One profile row per customer: accounts, transactions, net amount, last activity, loans."""
     cur = star.dim_customer.where(F.col("is_current")).select("customer_id", "customer_sk", "segment")
     accts = star.dim_account.groupBy("customer_id").agg(F.count("*").alias("n_accounts"))
-    d = bounded_broadcast(star.dim_date.select("date_id", "full_date"))
+    d = bounded_broadcast(star.dim_date.select("date_id", "full_date"), materialize=False)
     txns = (star.fact_transactions.where(F.col("customer_sk").isNotNull())
             .join(d, "date_id", "left").groupBy("customer_sk")
             .agg(F.count("*").alias("n_transactions"),

@@ -98,8 +98,8 @@ def route_transactions(transactions: DataFrame, dim_account: DataFrame,
 
 def fact_from_routed(routed: DataFrame, dim_branch: DataFrame, dim_product: DataFrame) -> DataFrame:
     clean = routed.where(F.col("account_sk").isNotNull())
-    clean = lookup_key(clean, dim_branch, "branch_id", "branch_sk")
-    clean = lookup_key(clean, dim_product, "product_id", "product_sk")
+    clean = lookup_key(clean, dim_branch, "branch_id", "branch_sk", materialize=False)
+    clean = lookup_key(clean, dim_product, "product_id", "product_sk", materialize=False)
     return clean.select(
         "transaction_id", "account_sk", "customer_sk", "branch_sk", "product_sk",
         date_key(F.col("txn_date")).alias("date_id"), "amount", "transaction_type", "channel",
@@ -115,8 +115,8 @@ def build_fact_loans(loans: DataFrame, dim_customer: DataFrame, dim_branch: Data
     """Loan fact: current customer, branch and product keys; no loan is quarantined."""
     cur = current_rows(dim_customer, "customer_id", "customer_sk")
     out = lookup_side_join(loans, cur, "customer_id", "left")
-    out = lookup_key(out, dim_branch, "branch_id", "branch_sk")
-    out = lookup_key(out, dim_product, "product_id", "product_sk")
+    out = lookup_key(out, dim_branch, "branch_id", "branch_sk", materialize=False)
+    out = lookup_key(out, dim_product, "product_id", "product_sk", materialize=False)
     return out.select(
         "application_id", "customer_sk", "branch_sk", "product_sk",
         date_key(F.col("app_date")).alias("date_id"), "loan_amount", "approved", "defaulted",
@@ -196,8 +196,8 @@ class Star:
         """
         if "account_sk" in cols or "customer_sk" in cols:
             return self.fact_transactions.select(*cols)
-        out = lookup_key(self.clean_transactions, self.dim_branch, "branch_id", "branch_sk")
-        out = lookup_key(out, self.dim_product, "product_id", "product_sk")
+        out = lookup_key(self.clean_transactions, self.dim_branch, "branch_id", "branch_sk", materialize=False)
+        out = lookup_key(out, self.dim_product, "product_id", "product_sk", materialize=False)
         return out.withColumn("date_id", date_key(F.col("txn_date"))).select(*cols)
 
     @cached_property
@@ -226,8 +226,8 @@ class Star:
         owners = first_accounts(self.raw.accounts).select("account_id", F.col("customer_id").alias("_owner"))
         cur = self.current_customers.select(F.col("customer_id").alias("_owner"), "customer_id", "segment")
         owned = owners.join(cur, "_owner", "left").drop("_owner")
-        rows = lookup_key(self.clean_transactions, self.dim_branch, "branch_id", "branch_sk")
-        rows = lookup_key(rows, self.dim_product, "product_id", "product_sk")
+        rows = lookup_key(self.clean_transactions, self.dim_branch, "branch_id", "branch_sk", materialize=False)
+        rows = lookup_key(rows, self.dim_product, "product_id", "product_sk", materialize=False)
         rows = rows.withColumn("date_id", date_key(F.col("txn_date")))
         return lookup_side_join(rows, owned, "account_id", "left").select(*cols)
 
@@ -236,8 +236,8 @@ class Star:
         built only when ``customer_sk`` is asked for (its lookup is 1:1)."""
         if "customer_sk" in cols:
             return self.fact_loan_applications.select(*cols)
-        out = lookup_key(self.raw.loan_applications, self.dim_branch, "branch_id", "branch_sk")
-        out = lookup_key(out, self.dim_product, "product_id", "product_sk")
+        out = lookup_key(self.raw.loan_applications, self.dim_branch, "branch_id", "branch_sk", materialize=False)
+        out = lookup_key(out, self.dim_product, "product_id", "product_sk", materialize=False)
         return out.withColumn("date_id", date_key(F.col("app_date"))).select(*cols)
 
 
