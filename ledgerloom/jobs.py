@@ -547,7 +547,7 @@ def quarantine_every_reference(spark: SparkSession, folder: str) -> DataFrame:
         "product_id": (raw.products, "product_id"),
     }, reason_col="reason")
     path = new_work_dir(spark, "quarantine-all")
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

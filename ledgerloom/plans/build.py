@@ -57,11 +57,15 @@ def build_warehouse(spark: SparkSession, raw: RawTables, root: str) -> tuple[str
 
 def csv_roundtrip(spark: SparkSession, outputs: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each output as a headered CSV folder, read it back typed, and
-    report rows read and whether the content survived unchanged."""
+    report rows read and whether the content survived unchanged.
+
+    ``root`` must be a folder this run owns: each table's folder under it is
+    replaced if it exists.
+    """
     parts = []
     for name, df in outputs.items():
         path = f"{root.rstrip('/')}/{name}"
-        write_csv(df, path)
+        write_csv(df, path, mode="overwrite")
         back = read_csv_typed(spark, path, STAGING_SCHEMAS[name])
         n = back.agg(F.count("*").alias("n_rows"))
         diffs = compare_results(df.select(*back.columns), back).agg(F.count("*").alias("_d"))

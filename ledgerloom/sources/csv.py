@@ -37,9 +37,13 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headered CSV folder, replacing any earlier folder there."""
-    (df.write.mode("overwrite").options(**_COMMON)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a headered CSV folder.
+
+    By default an existing folder is an error; ``mode="overwrite"`` replaces
+    it, for callers that own the folder.
+    """
+    (df.write.mode(mode).options(**_COMMON)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false").csv(path))
 

@@ -50,7 +50,7 @@ def load_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
 
 
 def write_fact_by_year(fact: DataFrame, path: str, date_col: str = "date_id",
-                       cluster_col: str = "branch_sk") -> None:
+                       cluster_col: str = "branch_sk", mode: str = "errorifexists") -> None:
     """Write a fact partitioned by ``year = date_id div 10000``.
 
     Rows are range-partitioned on (date, cluster) and sorted within each task,
@@ -62,7 +62,7 @@ def write_fact_by_year(fact: DataFrame, path: str, date_col: str = "date_id",
     with_year = fact.withColumn("year", key_year(F.col(date_col)))
     (with_year.repartitionByRange(n, F.col(date_col), F.col(cluster_col))
      .sortWithinPartitions("year", date_col, cluster_col)
-     .write.mode("overwrite").partitionBy("year").parquet(path))
+     .write.mode(mode).partitionBy("year").parquet(path))
 
 
 def partition_summary(spark: SparkSession, path: str, amount_col: str = "amount") -> DataFrame:
@@ -85,7 +85,8 @@ class BuildStore:
         return f"{self.root}/builds/{build_id}/{table}"
 
     def write_table(self, build_id: str, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.table_path(build_id, table))
+        # Each build id is new, so its folders never hold anything older.
+        df.write.mode("errorifexists").parquet(self.table_path(build_id, table))
 
     def publish(self, build_id: str, tables: list[str]) -> None:
         """Record the build as published; its tables are all written already."""
