@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_day_start_seconds
 from ledgerloom.functions.numeric import pct
-from ledgerloom.operators.clean import dedup_keep_first
 from ledgerloom.operators.keys import bounded_broadcast
 from ledgerloom.plans.incremental import merge_customer_versions
 from ledgerloom.schemas import MONEY_SUM, RAW_SCHEMAS, columns
@@ -77,11 +76,17 @@ def routed_rows(spark: SparkSession, root: str) -> DataFrame:
 class FirstDeliveries:
     """Keeps each transaction's first delivery as transactions stream in.
 
-    Per micro-batch: the earliest delivery of every id in the batch (an
-    aggregate, so a hot id is reduced map-side), minus ids already emitted by
-    earlier batches (an anti join on the id column only).  New first
-    deliveries are written to ``<root>/first`` and handed to the consumers,
-    which write their own per-batch outputs.
+    A streaming aggregation keyed by ``transaction_id`` holds, in Spark's
+    state store, the earliest delivery seen so far (the minimum of a struct
+    led by ``received_at``) and the first and last micro-batch times the id
+    was seen.  Each micro-batch emits (update mode) only the ids it touched;
+    an id is new exactly when its first and last batch times are equal, i.e.
+    it was first seen in this batch.  The work per batch is proportional to
+    the batch, however many ids came before, and a restarted query restores
+    the state from its checkpoint, so no id passes twice.
+
+    New first deliveries are written to ``<root>/first`` per batch and
+    handed to the consumers, which write their own per-batch outputs.
     """
 
     def __init__(self, spark: SparkSession, root: str,
@@ -90,18 +95,26 @@ class FirstDeliveries:
         self.root = root.rstrip("/")
         self.consumers = consumers or []
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = dedup_keep_first(batch, ["transaction_id"], ["received_at"])
-        seen = read_batches(self.spark, f"{self.root}/first", before=batch_id)
-        if seen is not None:
-            firsts = firsts.join(seen.select("transaction_id"), "transaction_id", "left_anti")
-        write_batch(firsts, f"{self.root}/first", batch_id)
-        new = self.spark.read.parquet(f"{self.root}/first/batch_id={batch_id}")
+    @staticmethod
+    def keyed_state(stream: DataFrame) -> DataFrame:
+        rest = [c for c in columns("transactions") if c not in ("transaction_id", "received_at")]
+        # The micro-batch time (fixed per batch, and the same when a batch is
+        # replayed) is projected first: aggregates may not take it directly.
+        timed = stream.withColumn("_batch_time", F.current_timestamp())
+        return timed.groupBy("transaction_id").agg(
+            F.min(F.struct("received_at", *rest)).alias("_first"),
+            F.min("_batch_time").alias("_seen_first"), F.max("_batch_time").alias("_seen_last"))
+
+    def handle(self, touched: DataFrame, batch_id: int) -> None:
+        new = touched.where(F.col("_seen_first") == F.col("_seen_last")) \
+            .select("transaction_id", "_first.*").select(*columns("transactions"))
+        write_batch(new, f"{self.root}/first", batch_id)
+        written = self.spark.read.parquet(f"{self.root}/first/batch_id={batch_id}")
         for consume in self.consumers:
-            consume(new, batch_id)
+            consume(written, batch_id)
 
     def run(self, stream: DataFrame) -> DataFrame:
-        _run(stream, f"{self.root}/_checkpoint", self.handle)
+        _run(self.keyed_state(stream), f"{self.root}/_checkpoint", self.handle, output_mode="update")
         return read_batches(self.spark, f"{self.root}/first").select(*columns("transactions"))
 
 
