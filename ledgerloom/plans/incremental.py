@@ -48,8 +48,9 @@ def merge_customer_versions(existing: DataFrame, batch: DataFrame,
     repeats within the batch) change nothing, so re-applying a batch is a
     no-op.  Every new record becomes a version with a new key above the
     existing maximum; expiry dates and the current flag are then recomputed
-    from the full version order of each customer, so a record dated inside
-    an existing version splits it.  Returns (dimension, seen records).
+    from the full version order of each affected customer (the others pass
+    through unchanged), so a record dated inside an existing version splits
+    it.  Returns (dimension, seen records).
     """
     new_raw = dedup_exact(batch)
     if seen is not None:
@@ -64,12 +65,17 @@ def merge_customer_versions(existing: DataFrame, batch: DataFrame,
              *[F.col(a).asc_nulls_first() for a in CUSTOMER_ATTRS]]
     idx = global_index(versions, order)
     keyed = idx.df.select((F.col(idx.column) + 1 + base).alias("customer_sk"), *VERSION_COLS)
-    everything = existing.select("customer_sk", *VERSION_COLS).unionByName(keyed)
+    # Only customers with new versions change; the rest pass through as they are.
+    touched_ids = versions.select("customer_id").distinct()
+    touched = lookup_side_join(existing, touched_ids, "customer_id", "left_semi")
+    untouched = lookup_side_join(existing, touched_ids, "customer_id", "left_anti", materialize=False)
+    everything = touched.select("customer_sk", *VERSION_COLS).unionByName(keyed)
     all_idx = global_index(everything, [*order, F.col("customer_sk")])
     closed = neighbour_within(all_idx, ["customer_id"], ["effective_date"], 1, "_next_")
-    dim = closed.select("customer_sk", "customer_id", *CUSTOMER_ATTRS, "effective_date",
-                        F.col("_next_effective_date").alias("expiry_date"),
-                        F.col("_next_effective_date").isNull().alias("is_current"))
+    recomputed = closed.select("customer_sk", "customer_id", *CUSTOMER_ATTRS, "effective_date",
+                               F.col("_next_effective_date").alias("expiry_date"),
+                               F.col("_next_effective_date").isNull().alias("is_current"))
+    dim = untouched.select(*recomputed.columns).unionByName(recomputed)
     return dim, seen_out
 
 
