@@ -43,16 +43,19 @@ def hash_int(df: DataFrame, cols: Sequence[str], seed: int, salt: str) -> Column
     return F.conv(F.substring(row_digest(df, cols, seed, salt), 9, 8), 16, 10).cast("long")
 
 
-def uniform_sql(cols: Sequence[str], seed: int, salt: str, timestamps: Sequence[str] = ()) -> str:
-    """The same draw in DuckDB SQL (reference tests)."""
+def _digest_sql(cols: Sequence[str], seed: int, salt: str, timestamps: Sequence[str]) -> str:
     parts = [f"'{seed}'", f"'{salt}'"]
     for c in cols:
         v = f"CAST(epoch_us({c}) AS VARCHAR)" if c in timestamps else f"CAST({c} AS VARCHAR)"
         parts.append(f"coalesce({v}, chr(0))")
-    digest = f"md5(concat_ws(chr(31), {', '.join(parts)}))"
-    return f"(('0x' || substr({digest}, 1, 8))::BIGINT / 4294967296.0)"
+    return f"md5(concat_ws(chr(31), {', '.join(parts)}))"
+
+
+def uniform_sql(cols: Sequence[str], seed: int, salt: str, timestamps: Sequence[str] = ()) -> str:
+    """The same draw as :func:`uniform`, in DuckDB SQL (reference tests)."""
+    return f"(('0x' || substr({_digest_sql(cols, seed, salt, timestamps)}, 1, 8))::BIGINT / 4294967296.0)"
 
 
 def hash_int_sql(cols: Sequence[str], seed: int, salt: str, timestamps: Sequence[str] = ()) -> str:
-    return uniform_sql(cols, seed, salt, timestamps).replace("substr(", "substr(", 1).replace(
-        ", 1, 8))::BIGINT / 4294967296.0)", ", 9, 8))::BIGINT)")
+    """The same integer as :func:`hash_int`, in DuckDB SQL (reference tests)."""
+    return f"(('0x' || substr({_digest_sql(cols, seed, salt, timestamps)}, 9, 8))::BIGINT)"

@@ -14,7 +14,7 @@ from ledgerloom.operators.quality import (combine_scalars, duplicate_rows, explo
                                           missing_count, orphan_count, version_counts)
 from ledgerloom.operators.quarantine import parent_keys
 from ledgerloom.plans.kpis import pct_sql
-from ledgerloom.plans.star import STAR_CTES_SQL, Star
+from ledgerloom.plans.star import STAR_CTES_SQL, Star, first_accounts
 
 
 def check_duplicates(star: Star) -> DataFrame:
@@ -83,8 +83,7 @@ def quality_log(star: Star) -> DataFrame:
         _fk_metrics(star),
         star.dim_date.agg(F.count("*").alias("days"), F.min("full_date").alias("first_day"),
                           F.max("full_date").alias("last_day")),
-        _reconciliation_metrics(star).drop("raw_rows").withColumnRenamed("clean_rows", "clean_rows"),
-        star.raw.transactions.agg(F.count("*").alias("raw_rows")),
+        _reconciliation_metrics(star),
         star.fact_transactions.agg(F.count("*").alias("fact_txn_rows")),
         star.fact_loan_applications.agg(F.count("*").alias("fact_loan_rows")),
     )
@@ -200,7 +199,6 @@ def orphan_rows(star: Star) -> DataFrame:
     """Every child row whose reference is NULL or finds no parent, per relation."""
     cust = parent_keys(star.raw.customers, "customer_id")
     accts = parent_keys(star.raw.accounts, "account_id")
-    from ledgerloom.plans.star import first_accounts
     rels = [
         ("account_customer", first_accounts(star.raw.accounts), "account_id", "customer_id", cust),
         ("transaction_account", star.raw.transactions, "transaction_id", "account_id", accts),

@@ -249,9 +249,6 @@ def build_star(raw: RawTables) -> Star:
     return Star(raw)
 
 
-__all__ = [n for n in dir() if n.startswith("build_") or n in (
-    "Star", "clean_customers", "first_accounts", "route_transactions", "fact_from_routed",
-    "quarantine_from_routed", "account_customer_keys", "RAW_SCHEMAS")]
 
 
 # ---------------------------------------------------------------------------
