@@ -101,6 +101,18 @@ class BuildStore:
         except Exception:
             return None
 
+    def register_views(self, tables: list[str], build_id: str | None = None) -> str:
+        """Point a session view per table at one published build (the latest
+        by default) and return its id.  All views are resolved from the same
+        build id first, so SQL readers never see tables of two builds."""
+        b = build_id or self.latest_published()
+        if b is None:
+            raise FileNotFoundError(f"no published build under {self.root}")
+        frames = {t: self.spark.read.parquet(self.table_path(b, t)) for t in tables}
+        for t, df in frames.items():
+            df.createOrReplaceTempView(t)
+        return b
+
     def read(self, table: str, build_id: str | None = None) -> DataFrame:
         b = build_id or self.latest_published()
         if b is None:
