@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import pct
 from ledgerloom.operators.clean import dedup_exact
-from ledgerloom.operators.keys import bounded_broadcast, lookup_side_join
+from ledgerloom.operators.keys import lookup_side_join
 from ledgerloom.operators.quality import (combine_scalars, duplicate_rows, explode_rows,
                                           missing_count, orphan_count, version_counts)
 from ledgerloom.operators.quarantine import parent_keys
@@ -38,12 +38,25 @@ def check_one_current(star: Star) -> DataFrame:
 
 
 def _fk_metrics(star: Star) -> DataFrame:
+    # The transaction split already resolved every account: a missing account
+    # key marks exactly the rows whose account_id is NULL or unknown, so the
+    # largest table is not scanned and joined a second time.
+    routed = star.routed_transactions
+    txn = routed.agg(F.count("*").alias("txn_child_rows"),
+                     F.count_if(F.col("account_sk").isNull()).alias("txn_orphan_rows"))
     return combine_scalars(
         orphan_count(star.dim_account, "customer_id", star.dim_customer, "customer_id", "acct"),
-        orphan_count(star.raw.transactions, "account_id", star.dim_account, "account_id", "txn"),
+        txn,
         orphan_count(star.raw.loan_applications, "customer_id", star.dim_customer, "customer_id", "loan"))
 
 
+def _customer_metrics(star: Star) -> DataFrame:
+    """Dropped exact copies and missing cities after dedup, from one aggregation."""
+    per_row = star.raw.customers.groupBy(*star.raw.customers.columns).count()
+    return per_row.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("dropped_rows"),
+                       F.count_if(F.col("city").isNull()).alias("missing_count"))
+
+
 def check_foreign_keys(star: Star) -> DataFrame:
     m = _fk_metrics(star)
     rows = []
@@ -77,8 +90,7 @@ def check_reconciliation(star: Star) -> DataFrame:
 def quality_log(star: Star) -> DataFrame:
     """The eleven-check audit log, in fixed order; a failed check never stops the run."""
     m = combine_scalars(
-        duplicate_rows(star.raw.customers),
-        missing_count(dedup_exact(star.raw.customers), "city"),
+        _customer_metrics(star),
         version_counts(star.dim_customer, "customer_id"),
         _fk_metrics(star),
         star.dim_date.agg(F.count("*").alias("days"), F.min("full_date").alias("first_day"),

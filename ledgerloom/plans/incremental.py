@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import date_key, utc_date
 from ledgerloom.operators.clean import dedup_exact, dedup_keep_first
-from ledgerloom.operators.keys import bounded_broadcast, global_index, lookup_side_join, neighbour_within
-from ledgerloom.plans.star import (CUSTOMER_ATTRS, Star, account_customer_keys, clean_customers,
-                                   fact_from_routed)
+from ledgerloom.operators.keys import global_index, lookup_side_join, neighbour_within
+from ledgerloom.plans.star import CUSTOMER_ATTRS, Star, account_customer_keys, clean_customers
 from ledgerloom.schemas import columns
 
 

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import date_key
 from ledgerloom.operators.calendar import build_dim_date as _calendar, date_spine
 from ledgerloom.operators.clean import dedup_exact, dedup_keep_first, fill_missing, normalize_column
-from ledgerloom.operators.keys import (add_small_surrogate_key, add_surrogate_key, bounded_broadcast,
-                                      lookup_key, lookup_side_join)
+from ledgerloom.operators.keys import add_small_surrogate_key, add_surrogate_key, lookup_key, lookup_side_join
 from ledgerloom.operators.scd2 import current_rows, scd2, scd2_tracked
-from ledgerloom.schemas import RAW_SCHEMAS, columns
+from ledgerloom.schemas import columns
 from ledgerloom.sources.raw import RawTables
 
 CUSTOMER_ATTRS = ["name", "dob", "segment", "city", "province"]
