@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_day_start_seconds
 from ledgerloom.functions.numeric import pct
-from ledgerloom.operators.keys import bounded_broadcast
+from ledgerloom.operators.keys import lookup_side_join
 from ledgerloom.plans.incremental import merge_customer_versions
 from ledgerloom.schemas import MONEY_SUM, RAW_SCHEMAS, columns
 from ledgerloom.streaming.tables import latest_version, read_batches, write_batch
@@ -44,11 +44,13 @@ def _run(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], Non
 def ingest_transactions(spark: SparkSession, stream: DataFrame, accounts: DataFrame, root: str) -> DataFrame:
     """Route each arriving transaction to ``<root>/clean`` or ``<root>/quarantine``
     (unknown or NULL account); returns every routed row with its ``route``."""
-    known = bounded_broadcast(accounts.select("account_id").where(F.col("account_id").isNotNull())
-                              .distinct().withColumn("_known", F.lit(True)))
+    # The static side is materialized once; each micro-batch then joins it
+    # like any lookup (broadcast after a size check, hot keys split beyond it).
+    known = (accounts.select("account_id").where(F.col("account_id").isNotNull())
+             .distinct().withColumn("_known", F.lit(True))).checkpoint(eager=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = batch.join(known, "account_id", "left").persist()
+        routed = lookup_side_join(batch, known, "account_id", "left", materialize=False).persist()
         write_batch(routed.where(F.col("_known").isNotNull()).select(*columns("transactions")),
                     f"{root}/clean", batch_id)
         write_batch(routed.where(F.col("_known").isNull()).select(*columns("transactions")),
@@ -125,11 +127,13 @@ def dedup_transactions(spark: SparkSession, stream: DataFrame, root: str) -> Dat
 def fraud_rate_by_month(spark: SparkSession, stream: DataFrame, accounts: DataFrame, root: str) -> DataFrame:
     """Monthly fraud-flag rate over first deliveries with a known account and a date,
     kept current after every micro-batch (late rows update their own month)."""
-    known = bounded_broadcast(accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct())
+    known = (accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
+             .checkpoint(eager=True))
     totals_path = f"{root}/monthly"
 
     def consume(new: DataFrame, batch_id: int) -> None:
-        counted = new.where(F.col("txn_date").isNotNull()).join(known, "account_id", "left_semi")
+        counted = lookup_side_join(new.where(F.col("txn_date").isNotNull()), known, "account_id", "left_semi",
+                                   materialize=False)
         delta = counted.groupBy(F.year("txn_date").alias("year"), F.month("txn_date").alias("month")).agg(
             F.count("*").alias("total_txns"), F.count_if(F.col("is_fraud_flag")).alias("flagged_txns"))
         previous = latest_version(spark, totals_path, before=batch_id)
@@ -150,11 +154,12 @@ def fraud_alerts(spark: SparkSession, stream: DataFrame, dim_account: DataFrame,
     """One alert per flagged transaction (its first delivery), with the
     account's customer and that customer's current segment."""
     cur = dim_customer.where(F.col("is_current")).select("customer_id", "segment")
-    owners = bounded_broadcast(dim_account.select("account_id", "customer_id")
-                               .join(cur, "customer_id", "left"))
+    owners = dim_account.select("account_id", "customer_id").join(cur, "customer_id", "left") \
+        .checkpoint(eager=True)
 
     def consume(new: DataFrame, batch_id: int) -> None:
-        alerts = new.where(F.col("is_fraud_flag")).join(owners, "account_id", "left")
+        alerts = lookup_side_join(new.where(F.col("is_fraud_flag")), owners, "account_id", "left",
+                                  materialize=False)
         write_batch(alerts.select("transaction_id", "received_at", "account_id", "customer_id", "segment",
                                   "amount", "channel"), f"{root}/alerts", batch_id)
 
