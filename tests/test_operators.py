@@ -203,3 +203,29 @@ def test_carry_forward_across_bucket_edges(spark, monkeypatch):
     got = {(r.k, r.t): r.cf_v for r in out.where(~F.col("flag")).collect()}
     assert got == {("k1", 1): "a", ("k1", 2): "a", ("k1", 5): "a", ("k1", 6): "a", ("k1", 9): "b",
                    ("k1", 11): "b", ("k2", 0): None, ("k2", 4): "c"}
+
+
+def test_quarantine_reasons_in_fixed_order(spark):
+    raw = raw_tables(spark, branches=[branch("BR001")], products=[product("PRD001")],
+                     accounts=[account("A1", "C1")],
+                     transactions=[txn("T1", "NOPE", D(2024, 1, 1), pid="PRD404"),
+                                   txn("T2", "A1", D(2024, 1, 1), bid=None),
+                                   txn("T3", "A1", D(2024, 1, 1))])
+    clean, rejected = quarantine_all(raw.transactions, {
+        "account_id": (raw.accounts, "account_id"), "branch_id": (raw.branches, "branch_id"),
+        "product_id": (raw.products, "product_id")}, reason_col="reason")
+    assert {r.transaction_id: r.reason for r in rejected.collect()} == {"T1": "account_id,product_id",
+                                                                         "T2": "branch_id"}
+    assert [r.transaction_id for r in clean.collect()] == ["T3"]
+
+
+def test_compare_results_sides_swap(spark):
+    from ledgerloom.operators.quality import compare_results
+    a = spark.createDataFrame([("x", None), ("x", None), ("y", 1)], "k string, v int")
+    b = spark.createDataFrame([("x", None), ("z", 2)], "k string, v int")
+    ab = {(r.side, r.k, r.n) for r in compare_results(a, b).collect()}
+    ba = {(r.side, r.k, r.n) for r in compare_results(b, a).collect()}
+    assert ab == {("left_only", "x", 1), ("left_only", "y", 1), ("right_only", "z", 1)}
+    swap = {"left_only": "right_only", "right_only": "left_only"}
+    assert ba == {(swap[s], k, n) for s, k, n in ab}
+    assert compare_results(a, a).count() == 0
