@@ -461,10 +461,10 @@ def active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerloom.operators.keys import lookup_side_join
     from ledgerloom.operators.sketches import approx_distinct_by
     st = load_star(spark, folder)
-    clean = st.routed_transactions.where(F.col("account_sk").isNotNull() & F.col("txn_date").isNotNull())
+    clean = st.clean_transactions.where(F.col("txn_date").isNotNull())
     pairs = clean.select(F.year("txn_date").alias("year"), F.month("txn_date").alias("month"),
                          "account_id").distinct()
-    owners = st.dim_account.select("account_id", "customer_id")
+    owners = star_plan.first_accounts(st.raw.accounts).select("account_id", "customer_id")
     return approx_distinct_by(lookup_side_join(pairs, owners, "account_id", "inner"), ["year", "month"],
                               "customer_id", "active_customers_est")
 
@@ -472,8 +472,7 @@ def active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def amount_quantiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerloom.operators.sketches import approx_quantiles_by
     st = load_star(spark, folder)
-    clean = st.routed_transactions.where(
-        F.col("account_sk").isNotNull() & F.col("product_id").isNotNull() & F.col("amount").isNotNull())
+    clean = st.clean_transactions.where(F.col("product_id").isNotNull() & F.col("amount").isNotNull())
     return approx_quantiles_by(clean, ["product_id"], "amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 
 

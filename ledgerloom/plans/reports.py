@@ -14,7 +14,7 @@ from ledgerloom.functions.dates import utc_day_start_seconds
 from ledgerloom.functions.numeric import pct
 from ledgerloom.operators.keys import bounded_broadcast
 from ledgerloom.plans.kpis import pct_sql
-from ledgerloom.plans.star import STAR_CTES_SQL, Star
+from ledgerloom.plans.star import STAR_CTES_SQL, Star, first_accounts
 from ledgerloom.schemas import MONEY_SUM
 
 LATE_AFTER_DAYS = 2
@@ -23,11 +23,13 @@ LATE_AFTER_DAYS = 2
 def branch_scorecard(star: Star) -> DataFrame:
     """Per branch: transactions, net amount, fraud flags, accounts opened, loan outcomes."""
     branches = star.raw.branches.select("branch_id").distinct()
-    clean = star.routed_transactions.where(F.col("account_sk").isNotNull())
+    # Counting needs no surrogate keys: clean rows come from a semi join with
+    # the account ids, and accounts from their first receipts.
+    clean = star.clean_transactions
     txn = clean.groupBy("branch_id").agg(
         F.count("*").alias("txn_count"), F.sum("amount").cast(MONEY_SUM).alias("net_amount"),
         F.count_if(F.col("is_fraud_flag")).alias("flagged_txns"))
-    acc = star.dim_account.groupBy("branch_id").agg(F.count("*").alias("accounts_opened"))
+    acc = first_accounts(star.raw.accounts).groupBy("branch_id").agg(F.count("*").alias("accounts_opened"))
     loans = star.raw.loan_applications.groupBy("branch_id").agg(
         F.count_if(F.col("approved")).alias("approved_loans"),
         F.count_if(F.col("approved") & F.col("defaulted")).alias("defaults"))
