@@ -35,6 +35,20 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds == fold
 
 
+FILTER_BUCKETS = 1 << 20
+
+
+def sifted(table: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``table`` that may have one of the ``ids``; with ``left_anti`` the rows that have none.
+
+    The filter is a broadcast of at most FILTER_BUCKETS numbers, whatever the number of ids, and
+    spares most other rows a shuffle.  Both tables have a column ``id``.
+    """
+    bucket = F.pmod(F.xxhash64("id"), F.lit(FILTER_BUCKETS))
+    used = F.broadcast(ids.select(bucket.alias("_bucket")).distinct())
+    return table.withColumn("_bucket", bucket).join(used, "_bucket", how).drop("_bucket")
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     h = h ^ (h >> np.uint64(32))
@@ -66,6 +80,10 @@ class RangeHash:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._down[start])
 
+    def rolling(self, width: int) -> np.ndarray:
+        """The hash of every range of this width, as calls give it."""
+        return mix((self._sums[width:] - self._sums[:-width]) * self._down[:len(self._sums) - width])
+
 
 def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of bytes that are not ASCII white space."""

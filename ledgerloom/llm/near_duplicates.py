@@ -15,14 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import RangeHash, chunks, mix, read_table, stored, words
+from ledgerloom.llm.common import RangeHash, chunks, mix, read_table, sifted, stored, words
 from ledgerloom.llm.components import components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12  # two texts at the threshold share none of them in 2 of 10,000 cases
 SKETCH_SHINGLES = 3
-FILTER_BUCKETS = 1 << 20
 _FACTORS = mix(np.arange(1, 1 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 _ORDERS = mix(np.arange(100, 100 + SKETCHES, dtype=np.uint64)) | np.uint64(1)
 
@@ -108,9 +107,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     Before texts are shuffled, a filter of fixed size drops most that are in no pair.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    bucket = F.pmod(F.xxhash64("id"), F.lit(FILTER_BUCKETS))
-    used = F.broadcast(ids.select(bucket.alias("bucket")).distinct())
-    needed = texts.withColumn("bucket", bucket).join(used, "bucket", "left_semi").select("id", "text")
+    needed = sifted(texts, ids).select("id", "text")
 
     def compare(batches):
         for batch in batches:
