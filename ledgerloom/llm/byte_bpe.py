@@ -26,6 +26,7 @@ from ledgerloom.llm.common import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
+SLICE_ROWS = 256
 _LOOKAHEAD = 3  # no alternative of the pattern reads further than this past a short match
 
 
@@ -46,6 +47,13 @@ def _vocabulary(ranks: bytes) -> tuple[tiktoken.Encoding, dict[int, bytes]]:
     return encoding, {rank: token for token, rank in tokens.items()}
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time: lists of token ids take many times the room of their text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def boundaries(text: str, at_end: bool) -> list[int]:
     """Places where a cut leaves the pre-tokens on both sides as they are.
 
@@ -90,11 +98,9 @@ def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column
 
     def encode_batches(batches):
         encoding, _ = _vocabulary(shared.value)
-        for batch in batches:
-            found = [encoding.encode_ordinary(t) for t in batch.column("text").to_pylist()]
-            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            flat = np.fromiter((i for one in found for i in one), np.int32, offsets[-1])
-            lists = pa.ListArray.from_arrays(offsets, flat)
+        for batch in slices(batches):
+            found = [np.array(encoding.encode_ordinary(t.as_py()), np.int32) for t in batch.column("text")]
+            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in batch.schema.names if n != "text"), lists],
                                              [*(n for n in batch.schema.names if n != "text"), "token_ids"])
 
@@ -133,9 +139,8 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def decode_batches(batches):
         token_bytes = _vocabulary(shared.value)[1].__getitem__
-        for batch in batches:
-            decoded = pa.array([b"".join(map(token_bytes, ids)) for ids in batch.column("token_ids").to_pylist()],
-                               pa.binary())
+        for batch in slices(batches):
+            decoded = pa.array([b"".join(map(token_bytes, ids.as_py())) for ids in batch.column("token_ids")], pa.binary())
             yield batch.append_column("decoded", decoded)
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
