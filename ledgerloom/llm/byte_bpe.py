@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import read_table
+from ledgerloom.llm.common import bound_batches, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
@@ -92,6 +92,7 @@ def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column
     A null text counts as empty and has no ids.  Repeated rows and null ids are kept as they
     are; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     ids = docs.select(id_column).schema[0].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(ranks)

@@ -30,12 +30,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python workers at most BATCH_ROWS texts at a time; Spark's 10,000 take hundreds of MB a task."""
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, str(BATCH_ROWS))
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether the row's CRC-32 of its key as text falls in the given fold."""
     return F.crc32(F.col(key).cast("string")) % folds == fold
 
 
 FILTER_BUCKETS = 1 << 20
+BATCH_ROWS = 1000
 
 
 def sifted(table: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import RangeHash, chunks, read_table
+from ledgerloom.llm.common import RangeHash, bound_batches, chunks, read_table
 
 WINDOW = 64
 LEAST_WINS = 16  # of the WINDOW neighbourhoods that a window is in
@@ -127,6 +127,7 @@ def edited_and_next(spark: SparkSession, folder: str) -> DataFrame:
     The edited version ends with the start of the next document, by id, instead of its own last quarter.
     """
     docs = read_table(spark, folder, "documents", "doc_id", "text")
+    bound_batches(spark)
     dealt, slices = in_slices(docs)
 
     def compare(batches):

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import in_fold, read_table
+from ledgerloom.llm.common import bound_batches, in_fold, read_table
 
 MAX_GRAM = 3  # code points take 21 bits, so three fit into one integer
 PROFILE_GRAMS = 400
@@ -65,6 +65,7 @@ def learn_profiles(docs: DataFrame, text_column: str = "text", language_column:
     Fitted on a sample of about ``max_docs`` documents, chosen by a hash of the key so that
     reruns agree.  The driver receives PROFILE_GRAMS rows a language.
     """
+    bound_batches(docs.sparkSession)
     labelled = docs.select(F.col(key_column).cast("string").alias("key"), F.col(text_column).alias("text"),
                            F.col(language_column).alias("lang")).dropna(subset=["text", "lang"])
     share = min(1.0, max_docs / max(1, labelled.select("lang").count()))
@@ -105,6 +106,7 @@ def identify(docs: DataFrame, profiles: Profiles, text_column: str = "text") ->
     A text that is null or has no letter gets ``und`` with score 0; of equally close languages
     the first by name wins.  Columns of these names in ``docs`` are replaced.
     """
+    bound_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(profiles)
 
     @F.pandas_udf("lang string, score double")

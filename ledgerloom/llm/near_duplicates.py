@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import RangeHash, chunks, mix, read_table, sifted, stored, words
+from ledgerloom.llm.common import RangeHash, bound_batches, chunks, mix, read_table, sifted, stored, words
 from ledgerloom.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -136,6 +136,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Members of a bucket are compared with its leader.  Buckets in which that fails hold several
     sorts of text, so their members meet again in smaller buckets, by two shared sketches.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
 
     @F.pandas_udf("array<long>")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import RangeHash, chunks, mix, read_table, sifted, stored
+from ledgerloom.llm.common import RangeHash, bound_batches, chunks, mix, read_table, sifted, stored
 
 SPAN = 400
 ANCHOR = 200
@@ -222,6 +222,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``kept`` is binary, since a repeat may begin or end inside a character.  A null text is empty.
     Ids must be unique whole numbers.  Only one of each set of equal texts is searched.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     long = texts.where(F.octet_length("text") >= SPAN)
     described = stored(long.select("id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("size")), "texts")

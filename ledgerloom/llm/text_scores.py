@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import RangeHash, chunks, in_fold, mix, read_table, stored, words
+from ledgerloom.llm.common import RangeHash, bound_batches, chunks, in_fold, mix, read_table, stored, words
 
 ORDER = 6
 EDGE = 255  # stands before and after every text; UTF-8 has no such byte
@@ -211,6 +211,7 @@ def score(texts: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
 
     A null text is empty: it has one token, its end.  Ids must be unique whole numbers.
     """
+    bound_batches(texts.sparkSession)
     totals = {r["kind"]: (r["n"], r["v"]) for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.sum("distinct").alias("v")).collect()}
     n, distinct = totals.get(WORDS, (0, 0))
     model = texts.sparkSession.sparkContext.broadcast((
