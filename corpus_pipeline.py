@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import byte_bpe, language_id, near_duplicates, personal_data, source_mix
-from ledgerloom.llm.common import read_table, stored
+from ledgerloom.llm.common import read_table
+from ledgerloom.session import stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 

@@ -48,9 +48,7 @@ def quarantined_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    st = load_star(spark, folder)
-    from ledgerloom.schemas import columns
-    return st.routed_transactions.where(F.col("account_sk").isNotNull()).select(*columns("transactions"))
+    return load_star(spark, folder).clean_transactions
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -561,24 +559,9 @@ WITH r AS (
 SELECT * FROM r WHERE reason <> ''"""
 
 
-# -- synthesis ----------------------------------------------------------------------------------
+# -- history ----------------------------------------------------------------------------------
 
 def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Customers plus a later, redrawn record for about 15% of them."""
-    from ledgerloom.operators.synth import add_history
+    from ledgerloom.operators.history import add_history
     return add_history(read_raw(spark, folder, "customers"), "customer_id", "record_date", 0.15, INJECT_SEED)
-
-
-def synthesized_like(spark: SparkSession, folder: str) -> DataFrame:
-    """Synthesize the six raw tables at the sizes of the given ones; report their row counts."""
-    from ledgerloom.operators.synth import synth_tables
-    raw = read_all_raw(spark, folder)
-    from ledgerloom.operators.quality import combine_scalars
-    sizes = combine_scalars(
-        raw.customers.agg(F.count_distinct("customer_id").alias("c")),
-        raw.accounts.agg(F.count_distinct("account_id").alias("a")),
-        raw.transactions.agg(F.count("*").alias("t")),
-        raw.loan_applications.agg(F.count("*").alias("l")),
-        raw.branches.agg(F.count_distinct("branch_id").alias("b"))).collect()[0]
-    tables = synth_tables(spark, sizes["c"], sizes["a"], sizes["t"], sizes["l"], max(sizes["b"], 1), INJECT_SEED)
-    return row_counts(tables)

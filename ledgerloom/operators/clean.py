@@ -43,10 +43,3 @@ def normalize_column(df: DataFrame, col: str, out: str | None = None) -> DataFra
 def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULLs with defaults and keep every row.  Empty text is not NULL."""
     return df.fillna(dict(defaults))
-
-
-def where_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond: Column = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)

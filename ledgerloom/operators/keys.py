@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.session import broadcast_max_rows
+from ledgerloom.session import broadcast_max_rows, stored
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 _POS_MASK = (1 << _POS_BITS) - 1
@@ -165,6 +165,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None, materialize: b
 
 
 HOT_KEY_PCT = 0.5
+SALTS = 64
 HOT_SAMPLE_ROWS = 1_000_000
 
 
@@ -180,31 +181,33 @@ def hot_keys(df: DataFrame, key: str, min_pct: float = HOT_KEY_PCT, seed: int =
     return sample.groupBy(key).count().where(F.col("count") >= threshold).select(key)
 
 
-def skew_split_join(fact: DataFrame, side: DataFrame, on: str, how: str = "left") -> DataFrame:
+def salted_join(fact: DataFrame, side: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join ``fact`` to a ``side`` too large to broadcast, safely for hot keys.
 
-    Rows of the fact's hot keys are joined to a broadcast of just those keys'
-    side rows; all other rows take the ordinary shuffle join, where no key
-    can dominate a task.  The result equals ``fact.join(side, on, how)``.
+    Fact rows with a hot key or none are spread over SALTS tasks by a hash of the row, and only hot
+    keys' side rows are repeated for each, so one join over one reading of the fact does it all.  The
+    result equals ``fact.join(side, on, how)``.
     """
-    hot = F.broadcast(hot_keys(fact, on).checkpoint(eager=True))
-    side_hot = bounded_broadcast(side.join(hot, on, "left_semi"))
-    fact_hot = fact.join(hot, on, "left_semi")
-    fact_rest = fact.join(hot, on, "left_anti")
-    return fact_hot.join(side_hot, on, how).unionByName(fact_rest.join(side, on, how))
+    hot = F.broadcast(stored(hot_keys(fact, on), "hot-keys").withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*fact.columns), F.lit(SALTS)).cast("int")
+    salted = fact.join(hot, on, "left").withColumn(
+        "_salt", F.when(F.col("_hot") | F.col(on).isNull(), spread).otherwise(0)).drop("_hot")
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    repeated = side.join(hot, on, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
+    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
 def lookup_side_join(fact: DataFrame, side: DataFrame, on: str, how: str = "left",
                      max_rows: int | None = None, materialize: bool = True) -> DataFrame:
     """Join ``fact`` to a lookup ``side``: broadcast when its counted size
-    allows, otherwise a shuffle join with hot keys split off.  ``materialize``
+    allows, otherwise a shuffle join with hot keys salted.  ``materialize``
     as in :func:`bounded_broadcast`."""
     limit = broadcast_max_rows(side.sparkSession) if max_rows is None else max_rows
     if materialize:
         side = side.checkpoint(eager=True)
     if side.count() <= limit:
         return fact.join(F.broadcast(side), on, how)
-    return skew_split_join(fact, side, on, how)
+    return salted_join(fact, side, on, how)
 
 
 def lookup_key(fact: DataFrame, dim: DataFrame, on: str, sk: str,
@@ -217,18 +220,6 @@ def lookup_key(fact: DataFrame, dim: DataFrame, on: str, sk: str,
     return lookup_side_join(fact, side, on, "left", max_rows, materialize)
 
 
-def lookup_via(fact: DataFrame, bridge: DataFrame, dim_current: DataFrame, on: str, via: str,
-               sk: str, max_rows: int | None = None) -> DataFrame:
-    """Two-step lookup: ``on`` -> ``via`` through ``bridge``, then ``via`` -> ``sk``.
-
-    The bridge and the target are joined first (both dimensions), so the fact
-    is shuffled once for both steps.
-    """
-    step = (bridge.select(on, via).where(F.col(on).isNotNull())
-            .join(dim_current.select(via, sk), via, "left").select(on, sk))
-    return lookup_side_join(fact, step, on, "left", max_rows)
-
-
 def carry_forward(idx: Indexed, key: str, flag: str, values: Sequence[str],
                   prefix: str = "cf_") -> DataFrame:
     """For each row, ``values`` of the latest row at or before it in the

@@ -60,10 +60,6 @@ def orphan_count(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
                       F.count_if(F.col("_hit").isNull()).alias(f"{prefix}_orphan_rows"))
 
 
-def row_count(df: DataFrame, out: str) -> DataFrame:
-    return df.agg(F.count("*").alias(out))
-
-
 def row_counts(tables: Mapping[str, DataFrame], name_col: str = "table_name",
                count_col: str = "n_rows") -> DataFrame:
     """One row per table: its name and row count (one small aggregate each)."""
@@ -100,7 +96,3 @@ def compare_results(left: DataFrame, right: DataFrame, count_col: str = "n") ->
     return (g.where(F.col("_l") != F.col("_r"))
             .select(F.when(F.col("_l") > F.col("_r"), "left_only").otherwise("right_only").alias("side"),
                     *cols, F.abs(F.col("_l") - F.col("_r")).cast("long").alias(count_col)))
-
-
-def orphan_pct(orphans: Column, child: Column) -> Column:
-    return pct(orphans, child, 3)

@@ -7,6 +7,8 @@ is stored partitioned by year).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +20,9 @@ from ledgerloom.plans.star import STAR_CTES_SQL, Star
 from ledgerloom.schemas import MONEY_SUM
 
 
-def year_filter(df: DataFrame, year: int | None) -> DataFrame:
-    """Rows whose ``date_id`` lies in ``year``; a NULL date_id is outside any year."""
-    if year is None:
-        return df
-    return df.where(F.col("date_id").between(year * 10000 + 101, year * 10000 + 1231))
-
-
-def slice_year(star: Star, year: int | None, txn_cols: list[str] | None = None,
-               loan_cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Both facts filtered to one year at once, as the dashboard's slicer does.
-
-    With column lists, each fact is built with just those columns (and the
-    dimensions they need)."""
-    t = star.fact_transactions if txn_cols is None else star.fact_transactions_for(["date_id", *txn_cols])
-    ln = star.fact_loan_applications if loan_cols is None else star.fact_loans_for(["date_id", *loan_cols])
-    return year_filter(t, year), year_filter(ln, year)
+def days_of(year: int | None) -> tuple[dt.date, dt.date] | None:
+    """First and last day of ``year``; a row without a date lies in no year."""
+    return None if year is None else (dt.date(year, 1, 1), dt.date(year, 12, 31))
 
 
 def _in_calendar(df: DataFrame, star: Star) -> DataFrame:
@@ -42,7 +31,8 @@ def _in_calendar(df: DataFrame, star: Star) -> DataFrame:
 
 def summary_cards(star: Star, year: int | None = None) -> DataFrame:
     """Total revenue, transaction count, fraud rate and loan default rate."""
-    txns, loans = slice_year(star, year, ["amount", "is_fraud_flag"], ["approved", "defaulted"])
+    txns = star.fact_transactions_for(["date_id", "amount", "is_fraud_flag"], days_of(year))
+    loans = star.fact_loans_for(["date_id", "approved", "defaulted"], days_of(year))
     t = _in_calendar(txns, star).agg(
         F.sum("amount").cast(MONEY_SUM).alias("total_revenue"),
         F.count("*").alias("total_transactions"),
@@ -57,21 +47,21 @@ def summary_cards(star: Star, year: int | None = None) -> DataFrame:
 
 
 def revenue_by_branch(star: Star, year: int | None = None) -> DataFrame:
-    txns, _ = slice_year(star, year, ["branch_sk", "amount"], [])
+    txns = star.fact_transactions_for(["branch_sk", "amount"], days_of(year))
     b = bounded_broadcast(star.dim_branch.select("branch_sk", "branch_name"), materialize=False)
     return (txns.join(b, "branch_sk").groupBy("branch_name")
             .agg(F.count("*").alias("txn_count"), F.sum("amount").cast(MONEY_SUM).alias("total_revenue")))
 
 
 def fraud_by_month(star: Star, year: int | None = None) -> DataFrame:
-    txns, _ = slice_year(star, year, ["is_fraud_flag"], [])
+    txns = star.fact_transactions_for(["date_id", "is_fraud_flag"], days_of(year))
     d = bounded_broadcast(star.dim_date.select("date_id", "year", "month"), materialize=False)
     return (txns.join(d, "date_id").groupBy("year", "month")
             .agg(F.count_if(F.col("is_fraud_flag")).alias("flagged_txns")))
 
 
 def defaults_by_product(star: Star, year: int | None = None) -> DataFrame:
-    _, loans = slice_year(star, year, [], ["product_sk", "approved", "defaulted"])
+    loans = star.fact_loans_for(["product_sk", "approved", "defaulted"], days_of(year))
     p = bounded_broadcast(star.dim_product.select("product_sk", "product_name"), materialize=False)
     return (loans.join(p, "product_sk").groupBy("product_name")
             .agg(F.count_if(F.col("approved")).alias("approved_loans"),
@@ -79,7 +69,8 @@ def defaults_by_product(star: Star, year: int | None = None) -> DataFrame:
 
 
 def year_slice_summary(star: Star, year: int) -> DataFrame:
-    txns, loans = slice_year(star, year, ["amount"], ["loan_amount"])
+    txns = star.fact_transactions_for(["amount"], days_of(year))
+    loans = star.fact_loans_for(["loan_amount"], days_of(year))
     m = combine_scalars(
         txns.agg(F.count("*").alias("t_n"), F.sum("amount").cast(MONEY_SUM).alias("t_s")),
         loans.agg(F.count("*").alias("l_n"), F.sum("loan_amount").cast(MONEY_SUM).alias("l_s")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from ledgerloom.operators.clean import dedup_exact, dedup_keep_first
 from ledgerloom.operators.keys import bounded_broadcast, global_index, lookup_side_join, neighbour_within
 from ledgerloom.plans.star import CUSTOMER_ATTRS, Star, account_customer_keys, clean_customers
 from ledgerloom.schemas import columns
+from ledgerloom.session import is_missing_path
 
 
 def _max_key(dim: DataFrame, sk: str) -> int:
@@ -124,7 +126,9 @@ class IncrementalFactLoader:
         try:
             log = self.spark.read.schema("batch int").json(f"{self.root}/_loaded/*")
             return {r["batch"] for r in log.collect()}
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return set()
 
     def _write(self, df: DataFrame, table: str) -> None:

@@ -9,6 +9,7 @@ joins whose small side is broadcast only after its size is checked.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from ledgerloom.operators.clean import dedup_exact, dedup_keep_first, fill_missi
 from ledgerloom.operators.keys import add_small_surrogate_key, add_surrogate_key, lookup_key, lookup_side_join
 from ledgerloom.operators.scd2 import current_rows, scd2, scd2_tracked
 from ledgerloom.schemas import columns
+from ledgerloom.session import stored
 from ledgerloom.sources.raw import RawTables
 
 CUSTOMER_ATTRS = ["name", "dob", "segment", "city", "province"]
@@ -138,14 +140,14 @@ class Star:
         return build_dim_customer(self.raw.customers)
 
     # Branch, product and calendar are bounded by the business (branch list,
-    # product catalogue, calendar span), not by data volume: cached once.
+    # product catalogue, calendar span), not by data volume: written once a run.
     @cached_property
     def dim_branch(self) -> DataFrame:
-        return build_dim_branch(self.raw.branches).cache()
+        return stored(build_dim_branch(self.raw.branches), "dim_branch")
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return build_dim_product(self.raw.products).cache()
+        return stored(build_dim_product(self.raw.products), "dim_product")
 
     @cached_property
     def dim_account(self) -> DataFrame:
@@ -153,7 +155,7 @@ class Star:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return build_dim_date(self.raw.transactions, self.raw.loan_applications).cache()
+        return stored(build_dim_date(self.raw.transactions, self.raw.loan_applications), "dim_date")
 
     @cached_property
     def routed_transactions(self) -> DataFrame:
@@ -165,7 +167,12 @@ class Star:
 
     @cached_property
     def quarantine_transactions(self) -> DataFrame:
-        return quarantine_from_routed(self.routed_transactions)
+        """Raw transactions whose account is unknown or missing, found without resolving any key."""
+        return lookup_side_join(self.raw.transactions, self.known_accounts, "account_id", "left_anti")
+
+    @cached_property
+    def known_accounts(self) -> DataFrame:
+        return self.raw.accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
 
     @cached_property
     def fact_loan_applications(self) -> DataFrame:
@@ -178,11 +185,9 @@ class Star:
     @cached_property
     def clean_transactions(self) -> DataFrame:
         """Raw transactions whose account exists, without resolving any key."""
-        known = (self.raw.accounts.select("account_id")
-                 .where(F.col("account_id").isNotNull()).distinct())
-        return lookup_side_join(self.raw.transactions, known, "account_id", "left_semi")
+        return lookup_side_join(self.raw.transactions, self.known_accounts, "account_id", "left_semi")
 
-    def fact_transactions_for(self, cols: list[str]) -> DataFrame:
+    def fact_transactions_for(self, cols: list[str], days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
         """The transaction fact restricted to ``cols``, joining only the
         dimensions those columns need.
 
@@ -191,11 +196,13 @@ class Star:
         dimension (each a distributed sort) is built: both lookups match at
         most one row, so skipping them keeps the fact's rows.  Branch and
         product lookups always run, since a duplicated branch or product id
-        multiplies fact rows.
+        multiplies fact rows.  ``days`` (first and last) limits the dates that
+        are read at all.
         """
         if "account_sk" in cols or "customer_sk" in cols:
             return self.fact_transactions.select(*cols)
-        out = lookup_key(self.clean_transactions, self.dim_branch, "branch_id", "branch_sk", materialize=False)
+        clean = self.clean_transactions if days is None else self.clean_transactions.where(F.col("txn_date").between(*days))
+        out = lookup_key(clean, self.dim_branch, "branch_id", "branch_sk", materialize=False)
         out = lookup_key(out, self.dim_product, "product_id", "product_sk", materialize=False)
         return out.withColumn("date_id", date_key(F.col("txn_date"))).select(*cols)
 
@@ -230,12 +237,13 @@ class Star:
         rows = rows.withColumn("date_id", date_key(F.col("txn_date")))
         return lookup_side_join(rows, owned, "account_id", "left").select(*cols)
 
-    def fact_loans_for(self, cols: list[str]) -> DataFrame:
+    def fact_loans_for(self, cols: list[str], days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
         """The loan fact restricted to ``cols``; the customer dimension is
         built only when ``customer_sk`` is asked for (its lookup is 1:1)."""
         if "customer_sk" in cols:
             return self.fact_loan_applications.select(*cols)
-        out = lookup_key(self.raw.loan_applications, self.dim_branch, "branch_id", "branch_sk", materialize=False)
+        loans = self.raw.loan_applications if days is None else self.raw.loan_applications.where(F.col("app_date").between(*days))
+        out = lookup_key(loans, self.dim_branch, "branch_id", "branch_sk", materialize=False)
         out = lookup_key(out, self.dim_product, "product_id", "product_sk", materialize=False)
         return out.withColumn("date_id", date_key(F.col("app_date"))).select(*cols)
 

@@ -13,13 +13,14 @@ import time
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import key_year
 from ledgerloom.schemas import MONEY_SUM
-from ledgerloom.session import shared_root
+from ledgerloom.session import is_missing_path, shared_root
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -98,7 +99,9 @@ class BuildStore:
             recs = self.spark.read.schema("build_id string, tables string").json(f"{self.root}/published/*")
             row = recs.agg(F.max("build_id").alias("b")).collect()[0]
             return row["b"]
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
 
     def register_views(self, tables: list[str], build_id: str | None = None) -> str:
