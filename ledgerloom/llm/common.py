@@ -9,7 +9,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.session import new_work_dir
 
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
@@ -20,16 +19,6 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return table.select(*columns) if columns else table
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared checkpoint root and read it back.
-
-    Later steps then share one computation and survive lost executors.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bound_batches(spark: SparkSession) -> None:
     """Hand Python workers at most BATCH_ROWS texts at a time; Spark's 10,000 take hundreds of MB a task."""
     rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -66,14 +55,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)]), dtype=np.uint64)
 
 
 def powers(base: int, n: int) -> np.ndarray:
     """1, base, base**2, ... modulo 2**64: n of them."""
-    return _powers(base, 1 << max(20, n.bit_length()))[:n]
+    return _powers(base, 1 << max(18, n.bit_length()))[:n]
 
 
 class RangeHash:
@@ -101,7 +90,7 @@ def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
-def chunks(texts: list[str | None], limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def chunks(texts: list[str | None], limit: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts joined into byte buffers of about ``limit`` bytes.
 
     Yields the index of the first text, the buffer (a newline follows each text) and the

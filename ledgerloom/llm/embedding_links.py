@@ -17,8 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import mix, read_table, stored
+from ledgerloom.llm.common import mix, read_table
 from ledgerloom.llm.components import components
+from ledgerloom.session import stored
 
 THRESHOLD = 0.98
 BLOCK_DIMENSIONS = 8

@@ -73,7 +73,7 @@ def learn_profiles(docs: DataFrame, text_column: str = "text", language_column:
 
     def count_grams(batches):
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            for (lang, _), texts in batch.groupby(["lang", np.arange(len(batch)) // 50])["text"]:
                 grams, counts = gram_counts("\n".join(texts))
                 yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 

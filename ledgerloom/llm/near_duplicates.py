@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import RangeHash, bound_batches, chunks, mix, read_table, sifted, stored, words
+from ledgerloom.llm.common import RangeHash, bound_batches, chunks, mix, read_table, sifted, words
 from ledgerloom.llm.components import components
+from ledgerloom.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import RangeHash, bound_batches, chunks, mix, read_table, sifted, stored
+from ledgerloom.llm.common import RangeHash, bound_batches, chunks, mix, read_table, sifted
+from ledgerloom.session import stored
 
 SPAN = 400
 ANCHOR = 200

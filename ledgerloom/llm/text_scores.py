@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import RangeHash, bound_batches, chunks, in_fold, mix, read_table, stored, words
+from ledgerloom.llm.common import RangeHash, bound_batches, chunks, in_fold, mix, read_table, words
+from ledgerloom.session import stored
 
 ORDER = 6
 EDGE = 255  # stands before and after every text; UTF-8 has no such byte
@@ -31,9 +32,9 @@ MOST_GRAMS = 1 << 21  # n-grams rarer than one in so many bytes are left to the
 MOST_FREQUENT_WORDS = 1 << 16  # words at least as frequent as one in so many go to every task
 STEP = 1 / 32  # of the quantised base-10 logarithms
 SHARD_BYTES = 1 << 26
-BUFFER_BYTES = 1 << 21
+BUFFER_BYTES = 1 << 19
 WORDS, GRAMS = 0, 1
-END = mix(np.array([1], np.uint64))  # the token that ends each text
+END = mix(np.zeros(1, np.uint64))  # the token that ends each text; no word has this hash
 
 
 def lower(data: np.ndarray) -> np.ndarray:
