@@ -168,7 +168,8 @@ class Star:
     @cached_property
     def quarantine_transactions(self) -> DataFrame:
         """Raw transactions whose account is unknown or missing, found without resolving any key."""
-        return lookup_side_join(self.raw.transactions, self.known_accounts, "account_id", "left_anti")
+        return lookup_side_join(self.raw.transactions, self.known_accounts, "account_id", "left_anti").select(
+            *columns("transactions"))
 
     @cached_property
     def known_accounts(self) -> DataFrame:
@@ -185,7 +186,8 @@ class Star:
     @cached_property
     def clean_transactions(self) -> DataFrame:
         """Raw transactions whose account exists, without resolving any key."""
-        return lookup_side_join(self.raw.transactions, self.known_accounts, "account_id", "left_semi")
+        return lookup_side_join(self.raw.transactions, self.known_accounts, "account_id", "left_semi").select(
+            *columns("transactions"))
 
     def fact_transactions_for(self, cols: list[str], days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
         """The transaction fact restricted to ``cols``, joining only the
