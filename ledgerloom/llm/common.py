@@ -32,7 +32,7 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
 
 
 FILTER_BUCKETS = 1 << 20
-BATCH_ROWS = 1000
+BATCH_ROWS = 200
 
 
 def sifted(table: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
