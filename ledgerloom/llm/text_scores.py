@@ -54,10 +54,11 @@ def byte_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     at = np.arange(len(data)) + np.repeat(np.arange(1, len(sizes) + 1) * (ORDER - 1), sizes)
     padded[at] = data
     padded[at[offsets[1:] - 1]] = EDGE
-    grams = np.zeros(len(data), np.uint64)
-    for back in range(ORDER - 1, -1, -1):
-        grams = (grams << np.uint64(8)) | padded[at - back]
-    return grams, offsets[:-1]
+    grams = np.zeros(len(padded) - ORDER + 1, np.uint64)  # of all places, also between texts
+    for i in range(ORDER):
+        grams <<= np.uint64(8)
+        grams |= padded[i:i + len(grams)]
+    return grams[at - ORDER + 1], offsets[:-1]
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
