@@ -13,6 +13,7 @@ from ledgerloom.operators.quality import compare_results, profile, row_counts
 from ledgerloom.operators.scd2 import current_rows, scd2
 from ledgerloom.plans import checks, kpis, star as star_plan
 from ledgerloom.plans.star import Star, build_star
+from ledgerloom.session import stored
 from ledgerloom.sources.raw import read_all_raw, read_raw
 from ledgerloom.functions.text import normalize_name as normalize_name_expr
 
@@ -253,6 +254,45 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_arrivals(read_raw(spark, folder, "transactions"))
 
 
+def daily_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import activity
+    return activity.channel_mix(load_star(spark, folder))
+
+
+def account_monthly_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the monthly snapshot fact to a fresh folder and read it back."""
+    from ledgerloom.plans import activity
+    return stored(activity.monthly_balances(load_star(spark, folder)), "monthly-balances")
+
+
+def account_dormancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the list of idle accounts to a fresh folder, and report their number per branch and status."""
+    from ledgerloom.plans import activity
+    accounts = activity.last_activity(load_star(spark, folder))
+    stored(accounts.where("is_idle").drop("is_idle"), "idle-accounts")
+    return activity.dormancy(accounts)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import activity
+    return activity.retention_cohorts(load_star(spark, folder))
+
+
+def fraud_case_history(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerloom.plans import activity
+    return activity.fraud_cases(load_star(spark, folder))
+
+
+def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a build and answer all seven KPIs from its stored tables."""
+    from ledgerloom.plans.build import build_warehouse
+    from ledgerloom.plans.published import StoredStar, executive_report
+    from ledgerloom.session import new_work_dir
+    root = new_work_dir(spark, "build")
+    build_id, _ = build_warehouse(spark, read_all_raw(spark, folder), root)
+    return executive_report(StoredStar(spark, root, build_id))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above that have no plan module of their own.
 # ---------------------------------------------------------------------------

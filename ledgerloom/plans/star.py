@@ -153,6 +153,11 @@ class Star:
     def dim_account(self) -> DataFrame:
         return build_dim_account(self.raw.accounts)
 
+    @cached_property
+    def opened_accounts(self) -> DataFrame:
+        """Every account once, without its key."""
+        return first_accounts(self.raw.accounts)
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return stored(build_dim_date(self.raw.transactions, self.raw.loan_applications), "dim_date")
@@ -258,8 +263,6 @@ def build_star(raw: RawTables) -> Star:
     return Star(raw)
 
 
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the star, over the raw tables registered as views
 # under their own names.  Tests compare the Spark builders with it.

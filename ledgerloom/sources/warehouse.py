@@ -23,6 +23,10 @@ from ledgerloom.schemas import MONEY_SUM
 from ledgerloom.session import is_missing_path, shared_root
 
 
+# What published facts are sorted by within a date.
+FACT_ORDER = {"fact_transactions": ("branch_sk", "transaction_id"), "fact_loan_applications": ("branch_sk", "application_id")}
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -51,18 +55,19 @@ def load_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
 
 
 def write_fact_by_year(fact: DataFrame, path: str, date_col: str = "date_id",
-                       cluster_col: str = "branch_sk", mode: str = "errorifexists") -> None:
+                       then_by: tuple[str, ...] = ("branch_sk", "transaction_id"), mode: str = "errorifexists") -> None:
     """Write a fact partitioned by ``year = date_id div 10000``.
 
-    Rows are range-partitioned on (date, cluster) and sorted within each task,
-    so every file covers a narrow date range with rows in (date, cluster)
-    order: tight Parquet min/max statistics for date and branch filters, and
-    few files per year folder.  NULL dates land in the NULL partition.
+    Rows are range-partitioned and sorted by date, then ``then_by``, so every
+    file covers a narrow range: tight Parquet min/max statistics for date and
+    branch filters, and few files per year folder.  End ``then_by`` with the
+    fact's id, so that one busy branch and day can be spread over many tasks.
+    NULL dates land in the NULL partition.
     """
     n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with_year = fact.withColumn("year", key_year(F.col(date_col)))
-    (with_year.repartitionByRange(n, F.col(date_col), F.col(cluster_col))
-     .sortWithinPartitions("year", date_col, cluster_col)
+    (with_year.repartitionByRange(n, date_col, *then_by)
+     .sortWithinPartitions("year", date_col, *then_by)
      .write.mode(mode).partitionBy("year").parquet(path))
 
 
@@ -87,7 +92,10 @@ class BuildStore:
 
     def write_table(self, build_id: str, table: str, df: DataFrame) -> None:
         # Each build id is new, so its folders never hold anything older.
-        df.write.mode("errorifexists").parquet(self.table_path(build_id, table))
+        if table in FACT_ORDER:
+            write_fact_by_year(df, self.table_path(build_id, table), then_by=FACT_ORDER[table])
+        else:
+            df.write.mode("errorifexists").parquet(self.table_path(build_id, table))
 
     def publish(self, build_id: str, tables: list[str]) -> None:
         """Record the build as published; its tables are all written already."""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ledgerloom import jobs
-from ledgerloom.plans import build, checks, dashboard, kpis, reports, star
+from ledgerloom.plans import activity, build, checks, dashboard, kpis, reports, star
 from ledgerloom.sources import warehouse
 from oracle import assert_same
 
@@ -62,6 +62,11 @@ PAIRS = [
     (jobs.load_star_tables, build.LOAD_COUNTS_SQL),
     (jobs.staging_csv_roundtrip, build.CSV_ROUNDTRIP_SQL),
     (jobs.fact_by_year_layout, warehouse.FACT_BY_YEAR_SQL),
+    (jobs.daily_channel_mix, activity.CHANNEL_MIX_SQL),
+    (jobs.account_monthly_balances, activity.MONTHLY_BALANCES_SQL),
+    (jobs.account_dormancy, activity.DORMANCY_SQL),
+    (jobs.customer_retention, activity.RETENTION_SQL),
+    (jobs.fraud_case_history, activity.FRAUD_CASES_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
