@@ -524,19 +524,29 @@ def heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
 # -- incremental maintenance ---------------------------------------------------------------
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerloom.plans.incremental import replay_quarantine
-    return replay_quarantine(read_raw(spark, folder, "transactions"), read_raw(spark, folder, "accounts"))
+    """Transactions that were quarantined on arrival, and whether their account has come since.
+
+    Released rows are written as fact rows with their keys, and the others as the quarantine that is left.
+    """
+    from ledgerloom.plans.incremental import held_on_arrival
+    st = load_star(spark, folder)
+    held = stored(held_on_arrival(st.raw.transactions, st.raw.accounts), "held")
+    routed = star_plan.route_transactions(held, st.dim_account, st.dim_customer)
+    stored(star_plan.fact_from_routed(routed, st.dim_branch, st.dim_product), "released")
+    stored(star_plan.quarantine_from_routed(routed), "still-quarantined")
+    return held.select("transaction_id", "received_at", "account_id", "resolved")
 
 
-def incremental_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load transactions month by month into a fresh folder; the result is the fact after all batches."""
+def incremental_fact_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load transactions month by month; the result is the fact after all batches.
+
+    They go to ``root``, where an earlier run is taken up again, or else to a fresh folder.
+    """
     from ledgerloom.plans.build import materialize_split
     from ledgerloom.plans.incremental import IncrementalFactLoader
     from ledgerloom.session import new_work_dir
     st = load_star(spark, folder)
-    for name in ("dim_account", "dim_customer"):
-        getattr(st, name)
-    loader = IncrementalFactLoader(spark, new_work_dir(spark, "incremental"))
+    loader = IncrementalFactLoader(spark, root or new_work_dir(spark, "incremental"))
     loader.load(st.raw.transactions, st)
     return loader.fact().select(*st.fact_transactions.columns)
 

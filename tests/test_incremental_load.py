@@ -1,0 +1,48 @@
+"""Loading transactions by arrival month: months that grow, and quarantined rows whose account comes later."""
+
+from helpers import D, TS, account, branch, customer, product, raw_tables, txn
+from ledgerloom.plans.incremental import IncrementalFactLoader
+from ledgerloom.plans.star import Star
+from ledgerloom.session import new_work_dir
+
+EARLY = txn("T1", "A1", D(2024, 1, 5))
+WAITING = txn("T2", "A2", D(2024, 1, 6))
+NEVER = txn("T3", None, D(2024, 1, 7))
+LATER_THAT_MONTH = txn("T4", "A1", D(2024, 1, 30))
+NEXT_MONTH = txn("T5", "A1", D(2024, 2, 2))
+
+
+def ids(rows):
+    return sorted(r["transaction_id"] for r in rows.collect())
+
+
+def test_growing_months_and_released_rows_are_loaded_once(spark):
+    def raw(accounts, transactions):
+        return raw_tables(spark, branches=[branch("BR001")], products=[product("PRD001")],
+                          customers=[customer("C1", D(2023, 1, 1))], accounts=accounts, transactions=transactions)
+
+    first = raw([account("A1", "C1")], [EARLY, WAITING, NEVER])
+    loader = IncrementalFactLoader(spark, new_work_dir(spark, "test-load"))
+    assert loader.load(first.transactions, Star(first)) == [202401]
+    assert ids(loader.fact()) == ["T1"] and ids(loader.quarantine()) == ["T2", "T3"]
+
+    grown = raw([account("A1", "C1")], [EARLY, WAITING, NEVER, LATER_THAT_MONTH, NEXT_MONTH])
+    assert loader.load(grown.transactions, Star(grown)) == [202401, 202402]
+    assert ids(loader.fact()) == ["T1", "T4", "T5"] and ids(loader.quarantine()) == ["T2", "T3"]
+
+    plain = IncrementalFactLoader(spark, new_work_dir(spark, "test-load"))
+    plain.load(first.transactions.where("transaction_id = 'T1'"), Star(first))
+    assert plain.release(first.transactions, Star(first)) == [] and ids(plain.quarantine()) == []
+
+    later = raw([account("A1", "C1"), account("A2", "C1", recv=TS(2024, 3, 1))], [EARLY, WAITING])
+    alone = IncrementalFactLoader(spark, new_work_dir(spark, "test-load"))
+    waiting = later.transactions.where("transaction_id = 'T2'")
+    alone.load(waiting, Star(first))
+    assert alone.release(waiting, Star(later)) == [202401]
+    assert ids(alone.fact()) == ["T2"] and ids(alone.quarantine()) == []  # nothing of the batch is left there
+
+    known = raw([account("A1", "C1"), account("A2", "C1", recv=TS(2024, 3, 1))], [EARLY, WAITING, NEVER, LATER_THAT_MONTH, NEXT_MONTH])
+    assert loader.release(known.transactions, Star(known)) == [202401]
+    assert loader.release(known.transactions, Star(known)) == []
+    assert ids(loader.fact()) == ["T1", "T2", "T4", "T5"] and ids(loader.quarantine()) == ["T3"]
+    assert loader.fact().where("account_sk is null or customer_sk is null").count() == 0

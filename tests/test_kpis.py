@@ -98,11 +98,11 @@ def test_late_arrival_boundary_is_midnight_two_days_on(spark):
 
 
 def test_quarantine_replay_releases_late_accounts(spark):
-    from ledgerloom.plans.incremental import replay_quarantine
+    from ledgerloom.plans.incremental import held_on_arrival
     raw = raw_tables(
         spark,
         accounts=[account("A1", "C1", recv=TS(2024, 1, 1)), account("A2", "C1", recv=TS(2024, 3, 1))],
         transactions=[txn("T1", "A1", D(2024, 2, 1)), txn("T2", "A2", D(2024, 2, 1)),
                       txn("T3", "A9", D(2024, 2, 1)), txn("T4", None, D(2024, 2, 1))])
-    got = {r.transaction_id: r.resolved for r in replay_quarantine(raw.transactions, raw.accounts).collect()}
+    got = {r.transaction_id: r.resolved for r in held_on_arrival(raw.transactions, raw.accounts).collect()}
     assert got == {"T2": True, "T3": False, "T4": False}
