@@ -89,22 +89,22 @@ class Trie:
         found = (wanted >= 0) & (wanted >> shift < len(starts) - 1) & (at < end) & (low[np.minimum(at, len(low) - 1)] == rest)
         return np.where(found, at, -1)
 
-    def node(self, grams: np.ndarray, k: int) -> np.ndarray:
-        """Walk from the root along the last ``k`` bytes."""
-        at = np.zeros(len(grams), np.int64)
+    def node(self, grams: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Walk from the root along the last ``k`` bytes: the places reached, and their contexts' places."""
+        at = context = np.zeros(len(grams), np.int64)
         for level in range(1, k + 1):
             symbol = ((grams >> np.uint64(8 * (k - level))) & np.uint64(255)).astype(np.int64)
-            at = self.successor(level, np.where(at < 0, -1, (at << 8) | symbol))
-        return at
+            context, at = at, self.successor(level, np.where(at < 0, -1, (at << 8) | symbol))
+        return at, context
 
     def log10(self, grams: np.ndarray, k: int = ORDER) -> np.ndarray:
         """Log-probability of the last byte given those before it: of the longest n-gram known, plus back-off."""
         if not k:
             return np.full(len(grams), -np.log10(256))
-        at = self.node(grams, k)
+        at, context = self.node(grams, k)
         out = -STEP * self._arrays[f"p{k}"][np.maximum(at, 0)].astype(np.float64)
         if len(missing := np.flatnonzero(at < 0)):
-            context = self.node(grams[missing] >> np.uint64(8), k - 1)
+            context = context[missing]
             weight = np.where(context < 0, 0, self._arrays[f"backoff{k - 1}"][np.maximum(context, 0)])
             out[missing] = self.log10(grams[missing], k - 1) - STEP * weight
         return out
