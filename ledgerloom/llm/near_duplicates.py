@@ -23,6 +23,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12  # two texts at the threshold share none of them in 2 of 10,000 cases
 SKETCH_SHINGLES = 3
+BLOCK_TEXTS = 1024  # fuller buckets are compared in blocks of about so many texts
+BLOCK_CHARS = 1 << 23  # and characters
 _FACTORS = mix(np.arange(1, 1 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 _ORDERS = mix(np.arange(100, 100 + SKETCHES, dtype=np.uint64)) | np.uint64(1)
 
@@ -123,19 +125,85 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInPandas(compare, "a long, b long, linked boolean"))
 
 
-def with_leaders(buckets: DataFrame, order) -> DataFrame:
-    """Pair every member of a bucket with the bucket's first one by ``order``, not with all others."""
-    leaders = (buckets.groupBy("key").agg(F.min_by("id", order).alias("b"), F.count("*").alias("n"))
-               .where("n > 1").select("key", "b"))
-    return buckets.join(leaders, "key").where("id != b").select("key", F.col("id").alias("a"), "b")
+def with_leaders(buckets: DataFrame) -> DataFrame:
+    """Pair every member of a bucket with one leader: the member that shares most buckets with others.
+
+    An original shares more with its edited copies than they share with each other.
+    """
+    sizes = buckets.groupBy("key").count().where("count > 1")
+    shared = stored(buckets.join(sizes, "key"), "buckets")
+    company = shared.groupBy("id").agg(F.sum("count").alias("company"))
+    leaders = (shared.select("key", "id").join(company, "id")
+               .groupBy("key").agg(F.max(F.struct("company", (-F.col("id")).alias("b"))).alias("leader")).select("key", (-F.col("leader.b")).alias("b")))
+    return shared.join(leaders, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+
+
+def joining_links(own: pd.DataFrame, others: pd.DataFrame) -> list[tuple[int, int]]:
+    """Compare ``own`` with ``others``, except texts whose classes are joined already; the links that join classes."""
+    shingles = [np.frombuffer(s, np.uint64) for s in others["shingles"]]
+    known, codes = np.unique(np.concatenate(shingles), return_inverse=True)
+    sizes = np.array([len(s) for s in shingles])
+    starts, ids = np.cumsum(sizes) - sizes, others["id"].to_numpy()
+    class_of_own, class_of_other = own["class_id"].to_numpy(copy=True), others["class_id"].to_numpy(copy=True)
+    links = []
+    for i, (a, raw) in enumerate(zip(own["id"], own["shingles"])):
+        text = np.frombuffer(raw, np.uint64)
+        at = np.minimum(np.searchsorted(known, text), len(known) - 1)
+        has = np.zeros(len(known), np.int32)
+        has[at[known[at] == text]] = 1
+        enough = np.add.reduceat(has[codes], starts) >= SIMILARITY / (1 + SIMILARITY) * (len(text) + sizes) - 1e-9
+        for j in np.flatnonzero(enough & (class_of_other != class_of_own[i])):
+            joined, kept = class_of_other[j], class_of_own[i]
+            if joined != kept and aligned_similarity(text, shingles[j]):
+                links.append((a, ids[j]))
+                class_of_own[class_of_own == joined] = kept
+                class_of_other[class_of_other == joined] = kept
+    return links
+
+
+def links_between_classes(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join classes which meet in a bucket.
+
+    ``members`` has ``key``, ``id``, ``class_id`` and ``size``, the text's length.  Two members of
+    different classes are never both in the bucket's largest class, so all members outside it are
+    compared with all members, in blocks of bounded size.
+    """
+    several = members.groupBy("key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least != most").select("key")
+    members = stored(members.join(several, "key", "left_semi"), "members")
+
+    def parts(n: str, size: str):
+        return F.ceil(F.greatest(F.col(n) / BLOCK_TEXTS, F.col(size) / BLOCK_CHARS)).cast("int")
+
+    buckets = (members.groupBy("key", "class_id").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+               .groupBy("key").agg(F.max(F.struct("n", "size", "class_id")).alias("largest"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+               .withColumns({"n_own": F.col("n") - F.col("largest.n"), "size_own": F.col("size") - F.col("largest.size")})
+               .select("key", F.col("largest.class_id").alias("largest"), parts("n_own", "size_own").alias("rows"), parts("n", "size").alias("columns")))
+    row, column = (F.pmod(F.xxhash64("id"), F.col(c)).cast("int") for c in ("rows", "columns"))
+    as_other = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda i: F.struct(i.alias("row"), column.alias("column"), F.lit(False).alias("own")))
+    as_own = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda i: F.struct(row.alias("row"), i.alias("column"), F.lit(True).alias("own")))
+    dealt = (members.join(buckets, "key")
+             .withColumn("to", F.explode(F.when(F.col("class_id") == F.col("largest"), as_other).otherwise(F.concat(as_other, as_own))))
+             .select("key", "id", "class_id", "to.*"))
+
+    @F.pandas_udf("binary")
+    def shingles_of(column: pd.Series) -> pd.Series:
+        return pd.Series([s.tobytes() for s in labelled_shingles(column.tolist())])
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        own, others = block[block["own"]], block[~block["own"]]
+        return pd.DataFrame(joining_links(own, others) if len(own) and len(others) else [], columns=["a", "b"])
+
+    needed = sifted(texts, members.select("id")).join(members.select("id").distinct(), "id", "left_semi")
+    return (dealt.join(needed.select("id", shingles_of("text").alias("shingles")), "id")
+            .groupBy("key", "row", "column").applyInPandas(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, ``class_id``): the smallest id among the documents that near copies connect to it.
 
     Ids must be unique whole numbers.  Equal texts are always in one class; a null text is alone.
-    Members of a bucket are compared with its leader.  Buckets in which that fails hold several
-    sorts of text, so their members meet again in smaller buckets, by two shared sketches.
+    Members of a bucket are compared with its leader first.  Where that leaves several classes in a
+    bucket, their members are compared with each other.
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
@@ -144,22 +212,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def keys_of(column: pd.Series) -> pd.Series:
         return pd.Series([sketches(s) for s in labelled_shingles(column.tolist())])
 
-    sketched = stored(texts.select("id", F.md5("text").alias("digest"), keys_of("text").alias("keys")), "sketches")
-    copies = stored(sketched.groupBy("digest").agg(F.min(F.struct("id", "keys")).alias("first"))
-                    .select("digest", "first.id", "first.keys"), "copies")
-    buckets = copies.select("id", F.explode("keys").alias("key"))
-    met = stored(with_leaders(buckets, F.col("id")), "pairs")
-    compared = stored(similar_pairs(met.select("a", "b").distinct(), texts), "compared")
-
-    mixed = met.join(compared.where("not linked"), ["a", "b"], "left_semi").select("key").distinct()
-    members = buckets.join(mixed, "key", "left_semi").join(copies.select("id", "keys"), "id")
-    smaller = (members.withColumn("other", F.explode("keys")).where("key != other")
-               .select("id", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct())
-    again = (with_leaders(smaller, F.xxhash64("id", "key")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().join(compared, ["a", "b"], "left_anti"))
-    links = compared.unionByName(similar_pairs(stored(again, "pairs"), texts)).where("linked").select("a", "b")
-
-    classes = components(links).withColumnRenamed("node", "id")
+    sketched = stored(texts.select("id", F.md5("text").alias("digest"), F.length("text").cast("long").alias("size"), keys_of("text").alias("keys")), "sketches")
+    copies = stored(sketched.groupBy("digest").agg(F.min(F.struct("id", "size", "keys")).alias("first")).select("digest", "first.*"), "copies")
+    met = stored(with_leaders(copies.select("id", F.explode("keys").alias("key"))), "pairs")
+    led = components(similar_pairs(met, texts).where("linked").select("a", "b"))
+
+    members = (copies.join(led.withColumnRenamed("node", "id"), "id", "left")
+               .select("id", F.coalesce("component", "id").alias("class_id"), "size", F.explode("keys").alias("key")))
+    more = stored(links_between_classes(members, texts), "links")
+    classes = components(led.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("node", "id")
     of_copies = copies.select("digest", "id").join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     with_text = sketched.select("id", "digest").join(of_copies, "digest").select("id", "class_id")
     without = docs.where(F.col(text_column).isNull()).select(F.col(id_column).alias("id"), F.col(id_column).alias("class_id"))

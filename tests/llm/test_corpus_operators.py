@@ -143,6 +143,32 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_duplicates.near_duplicates(documents(spark, [])).count() == 0
 
 
+def edited(text, seed, n_edits):
+    words, rng = text.split(), random.Random(seed)
+    for at in rng.sample(range(5, len(words) - 5, 5), n_edits):
+        words[at] = f"edit{seed}"
+    return " ".join(words)
+
+
+def test_copies_like_their_original_but_not_like_each_other_share_its_class(spark):
+    original = prose(5, 150)
+    texts = [original if i == 700 else edited(original, i, 2) for i in range(1400)]
+    found = near_duplicates.near_duplicates(documents(spark, texts))
+    assert found.where("class_id = 0").count() == 1400
+
+
+def test_all_similar_members_of_a_bucket_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    texts = [edited(prose(i % 6, 120), i, i % 4) for i in range(90)]
+    shingles = near_duplicates.labelled_shingles(texts)
+    similar = [(i, j) for i in range(90) for j in range(i, 90) if near_duplicates.aligned_similarity(shingles[i], shingles[j])]
+    docs = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    members = docs.select(F.lit(1).alias("key"), "id", F.col("id").alias("class_id"), F.length("text").alias("size"))
+    links = near_duplicates.links_between_classes(members, docs)
+    assert {tuple(r) for r in components(links).collect()} == {
+        tuple(r) for r in components(spark.createDataFrame(similar, "a long, b long")).collect()}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
