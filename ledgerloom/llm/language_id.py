@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import bound_batches, in_fold, read_table
+from ledgerloom.session import stored
 
 MAX_GRAM = 3  # code points take 21 bits, so three fit into one integer
 PROFILE_GRAMS = 400
@@ -62,14 +63,17 @@ def learn_profiles(docs: DataFrame, text_column: str = "text", language_column:
                    key_column: str = "doc_id", max_docs: int = TRAINING_DOCS) -> Profiles:
     """Profiles from labelled documents; rows without text or label are left out.
 
-    Fitted on a sample of about ``max_docs`` documents, chosen by a hash of the key so that
-    reruns agree.  The driver receives PROFILE_GRAMS rows a language.
+    Fitted on a sample of at most about ``max_docs`` documents, chosen by a hash of the key so that
+    reruns agree.  Each language has an equal part of it, and a rarer one all of its documents, so
+    none is lost in a large table.  The driver receives PROFILE_GRAMS rows a language.
     """
     bound_batches(docs.sparkSession)
     labelled = docs.select(F.col(key_column).cast("string").alias("key"), F.col(text_column).alias("text"),
                            F.col(language_column).alias("lang")).dropna(subset=["text", "lang"])
-    share = min(1.0, max_docs / max(1, labelled.select("lang").count()))
-    sample = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("docs")), "languages")
+    of_each = max_docs / max(1, sizes.count())
+    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / float(1 << 40)
+    sample = labelled.join(sizes, "lang").where(draw * F.col("docs") < of_each)
 
     def count_grams(batches):
         for batch in batches:

@@ -71,6 +71,13 @@ def test_language_of_texts_not_learned_from(spark):
     assert {r.lang_pred for r in language_id.identify(new, nothing).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_from_a_small_sample(spark):
+    docs = spark.createDataFrame([(i, prose(i, 30, "bb" if i < 3 else "aa"), "bb" if i < 3 else "aa") for i in range(2000)],
+                                 "doc_id long, text string, lang string")
+    profiles = language_id.learn_profiles(docs, max_docs=20)
+    assert language_id.identify(docs, profiles).where("lang != lang_pred").count() == 0
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
