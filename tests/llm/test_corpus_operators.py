@@ -115,6 +115,16 @@ def test_look_alikes_are_learned_and_redacted(spark):
     assert not personal_data.learn(docs.limit(0)).thresholds
 
 
+def test_copies_of_a_text_do_not_change_what_is_learned(spark, monkeypatch):
+    # Made-up contact lines, one of them in many copies.
+    texts = [f"{prose(i, 8)} 4111111111111111 {prose(i + 1, 8)} +1 (279) 555-{i:04d} id x4242424242424241y" for i in range(30)]
+    learned_from = []
+    monkeypatch.setattr(personal_data, "stored", lambda df, label: learned_from.append(df.count()) or df.limit(0))
+    for copies in (0, 500):
+        personal_data.learn(documents(spark, texts + texts[:1] * copies))
+    assert learned_from[0] == learned_from[1] > 0
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = spark.createDataFrame([(i, prose(i, i % 40), s) for i, s in enumerate(["hot"] * 300 + ["b"] * 60 + [None] * 40)] + [(999, None, "b")],
                                  "doc_id long, text string, source string")
