@@ -52,8 +52,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document that is left, one row for each time it is in the mix."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks())
+    """Token ids of every document that is left, and the bytes that they decode to.
+
+    There is one row for each time a document is in the mix.
+    """
+    ranks = byte_bpe.read_ranks()
+    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
 
 
 STAGES = [

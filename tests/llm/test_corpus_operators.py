@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerloom.llm import (
     byte_bpe,
     embedding_links,
@@ -58,6 +59,12 @@ def test_bpe_equals_the_tokenizer_at_any_chunk_size(spark):
     assert byte_bpe.encode(documents(spark, []), ranks).count() == 0
 
 
+def test_the_pipeline_decodes_what_it_encodes(spark):
+    texts = [*ODD[1:5], prose(1, 50)]
+    rows = corpus_pipeline.encode_tokens(spark, documents(spark, texts), "").collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == dict(enumerate(texts))
+
+
 def test_language_of_texts_not_learned_from(spark):
     docs = spark.createDataFrame([(i, prose(i, 30, lang), lang) for i in range(80) for lang in ("aa", "bb")],
                                  "doc_id long, text string, lang string")
