@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +33,7 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
 
 FILTER_BUCKETS = 1 << 20
 BATCH_ROWS = 200
+REMEMBERED_CHARS = 40
 
 
 def sifted(table: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -46,6 +47,25 @@ def sifted(table: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFram
     return table.withColumn("_bucket", bucket).join(used, "_bucket", how).drop("_bucket")
 
 
+class Remembered(dict):
+    """The results of a function for short strings; forgets all when it holds ``limit`` of them.
+
+    Longer strings are rare, and remembering them would take much memory.
+    """
+
+    def __init__(self, function: Callable, limit: int):
+        super().__init__()
+        self._function, self._limit = function, limit
+
+    def __missing__(self, key: str):
+        found = self._function(key)
+        if len(key) <= REMEMBERED_CHARS:
+            if len(self) >= self._limit:
+                self.clear()
+            self[key] = found
+        return found
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     h = h ^ (h >> np.uint64(32))
