@@ -41,9 +41,9 @@ class SuffixRanks:
         self._n = n = len(text)
         starts = np.cumsum(lengths) - lengths
         place, ends = np.arange(n), np.repeat(starts + lengths - 1, lengths)
-        rank, step = text, 1
+        rank, step, base = text, 1, max(n, text.max()) + 1
         while step < lengths.max():  # each round orders the suffixes by twice as many characters
-            rank = np.unique(rank * (n + 1) + rank[np.minimum(place + step, ends)], return_inverse=True)[1]
+            rank = np.unique(rank * base + rank[np.minimum(place + step, ends)], return_inverse=True)[1]
             step *= 2
         before = np.concatenate([[0], text[:-1]])[np.argsort(rank, kind="stable")]
         self._before = before

@@ -4,8 +4,8 @@ The symbols of a word are a doubly linked list, and a priority queue holds its m
 merge rank.  Entries whose symbols have changed since are skipped when they come up.  A word of n
 symbols so takes about n log n steps, however long it is.  Decoding joins the tokens' strings.
 
-No token crosses a space, so a text is encoded run by run between spaces, and the ids of short runs
-and words are remembered.
+The ids of short words are remembered.  Text beyond the Latin letters goes through the tokenizer file's own
+normaliser, run by run between spaces, which no token crosses.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -28,7 +29,7 @@ from ledgerloom.llm.byte_bpe import slices
 from ledgerloom.llm.common import Remembered, bound_batches, read_table
 
 REMEMBERED = 1 << 19
-LATIN_END = "\u0250"  # normalising text below it only lowers its case
+NOT_LATIN = re.compile("[^\0-\u024F]")  # normalising text without a match only lowers its case
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -90,7 +91,8 @@ class WordBPE:
         self._joined = [self._ids[a + b] for a, b in model["merges"]]
         self._special = {t["content"]: t["id"] for t in fields["added_tokens"]}
         self._split_special = re.compile("(" + "|".join(sorted(map(re.escape, self._special), key=len, reverse=True)) + ")").split
-        self._strings = {i: s for s, i in [*self._ids.items(), *self._special.items()]}
+        strings = {i: s for s, i in [*self._ids.items(), *self._special.items()]}
+        self._strings = np.array([strings.get(i) for i in range(max(strings) + 1)], object)
         self._of_run, self._of_word = Remembered(self._encode_run, REMEMBERED), Remembered(self._encode_latin, REMEMBERED)
 
     def _encode_word(self, word: str) -> list[int]:
@@ -101,21 +103,21 @@ class WordBPE:
         return self._encode_word(byte_level(word))
 
     def _encode_run(self, run: str) -> list[int]:
-        ids = []
-        for part in self._split_special(run):
-            if part in self._special:
-                ids.append(self._special[part])
-            elif max(part, default="") < LATIN_END:  # the same as below, which takes long for a short text
-                ids += chain.from_iterable(map(self._of_word.__getitem__, self._split_latin(part.lower())))
-            else:
-                ids += chain.from_iterable(self._encode_word(word) for word, _ in self._split(self._normalize(part)))
-        return ids
+        return [i for word, _ in self._split(self._normalize(run)) for i in self._encode_word(word)]
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self._of_run.__getitem__, (text or "").split(" "))), np.int32)
+        found: list[Iterable[list[int]]] = []
+        for part in self._split_special(text or ""):
+            if part in self._special:
+                found.append([[self._special[part]]])
+            elif NOT_LATIN.search(part):
+                found.append(map(self._of_run.__getitem__, part.split(" ")))
+            else:  # the same, in fewer steps
+                found.append(map(self._of_word.__getitem__, self._split_latin(part.lower())))
+        return np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self._strings.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> str:
+        return " ".join(self._strings[ids])
 
 
 @lru_cache(maxsize=1)
@@ -150,7 +152,9 @@ def decode(encoded: DataFrame, spec: str) -> DataFrame:
     def decode_batches(batches):
         bpe = _loaded(shared.value)
         for batch in slices(batches):
-            yield batch.append_column("decoded", pa.array([bpe.decode(ids.as_py()) for ids in batch.column("token_ids")], pa.string()))
+            lists = batch.column("token_ids")
+            texts = map(bpe.decode, np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1]))
+            yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decode_batches, f"{columns}, decoded string")
