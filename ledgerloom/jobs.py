@@ -12,8 +12,10 @@ from ledgerloom.operators.keys import add_surrogate_key, lookup_key
 from ledgerloom.operators.quality import compare_results, profile, row_counts
 from ledgerloom.operators.scd2 import current_rows, scd2
 from ledgerloom.plans import checks, kpis, star as star_plan
+from ledgerloom.plans.refresh import ARRIVAL_DATES, GrowingWarehouse, rows_by_batch, segments_by_batch, volume_restatements
 from ledgerloom.plans.star import Star, build_star
-from ledgerloom.session import stored
+from ledgerloom.schemas import columns
+from ledgerloom.session import new_work_dir, stored
 from ledgerloom.sources.raw import read_all_raw, read_raw
 from ledgerloom.functions.text import normalize_name as normalize_name_expr
 
@@ -537,18 +539,35 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     return held.select("transaction_id", "received_at", "account_id", "resolved")
 
 
+def _grown_warehouse(spark: SparkSession, folder: str, root: str | None, period: str, gradual: tuple[str, ...]) -> GrowingWarehouse:
+    """Load all waiting batches into the warehouse at ``root``, or into a new one.  ``gradual`` tables arrive in batches."""
+    warehouse = GrowingWarehouse(spark, root or new_work_dir(spark, "growing"), period, {t: ARRIVAL_DATES[t] for t in gradual})
+    warehouse.load(read_all_raw(spark, folder))
+    return warehouse
+
+
 def incremental_fact_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load transactions month by month; the result is the fact after all batches.
+    """Load transactions in monthly batches; the result is the fact after all of them.
 
     They go to ``root``, where an earlier run is taken up again, or else to a fresh folder.
     """
-    from ledgerloom.plans.build import materialize_split
-    from ledgerloom.plans.incremental import IncrementalFactLoader
-    from ledgerloom.session import new_work_dir
-    st = load_star(spark, folder)
-    loader = IncrementalFactLoader(spark, root or new_work_dir(spark, "incremental"))
-    loader.load(st.raw.transactions, st)
-    return loader.fact().select(*st.fact_transactions.columns)
+    star = _grown_warehouse(spark, folder, root, "month", ("transactions",)).star()
+    return star.fact_transactions.select(*columns("fact_transactions"))
+
+
+def warehouse_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep one stored warehouse up to date with quarterly batches of all tables; fact rows per segment after each."""
+    return segments_by_batch(_grown_warehouse(spark, folder, root, "quarter", tuple(ARRIVAL_DATES)))
+
+
+def quarantine_release(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load accounts and transactions month by month; rows released from quarantine and table sizes after each month."""
+    return rows_by_batch(_grown_warehouse(spark, folder, root, "month", ("accounts", "transactions")))
+
+
+def kpi_restatements(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Monthly volume figures that each monthly load added or changed, with their old and new values."""
+    return volume_restatements(_grown_warehouse(spark, folder, root, "month", ("accounts", "transactions")))
 
 
 QUARANTINE_REPLAY_SQL = """

@@ -38,12 +38,9 @@ def check_one_current(star: Star) -> DataFrame:
 
 
 def _fk_metrics(star: Star) -> DataFrame:
-    # The transaction split already resolved every account: a missing account
-    # key marks exactly the rows whose account_id is NULL or unknown, so the
-    # largest table is not scanned and joined a second time.
-    routed = star.routed_transactions
-    txn = routed.agg(F.count("*").alias("txn_child_rows"),
-                     F.count_if(F.col("account_sk").isNull()).alias("txn_orphan_rows"))
+    # Quarantined rows are exactly those whose account_id is NULL or unknown, so
+    # the largest table is not scanned and joined a second time.
+    txn = star.routed_counts.select(F.col("routed_rows").alias("txn_child_rows"), F.col("quarantined_rows").alias("txn_orphan_rows"))
     return combine_scalars(
         orphan_count(star.dim_account, "customer_id", star.dim_customer, "customer_id", "acct"),
         txn,
@@ -72,11 +69,9 @@ def check_foreign_keys(star: Star) -> DataFrame:
 
 
 def _reconciliation_metrics(star: Star) -> DataFrame:
-    routed = star.routed_transactions
     return combine_scalars(
         star.raw.transactions.agg(F.count("*").alias("raw_rows")),
-        routed.agg(F.count_if(F.col("account_sk").isNotNull()).alias("clean_rows"),
-                   F.count_if(F.col("account_sk").isNull()).alias("quarantined_rows")))
+        star.routed_counts.select((F.col("routed_rows") - F.col("quarantined_rows")).alias("clean_rows"), "quarantined_rows"))
 
 
 def check_reconciliation(star: Star) -> DataFrame:
@@ -95,10 +90,10 @@ def quality_log(star: Star) -> DataFrame:
         _fk_metrics(star),
         star.dim_date.agg(F.count("*").alias("days"), F.min("full_date").alias("first_day"),
                           F.max("full_date").alias("last_day")),
-        _reconciliation_metrics(star),
+        star.raw.transactions.agg(F.count("*").alias("raw_rows")),
         star.fact_transactions.agg(F.count("*").alias("fact_txn_rows")),
         star.fact_loan_applications.agg(F.count("*").alias("fact_loan_rows")),
-    )
+    ).withColumns({"quarantined_rows": F.col("txn_orphan_rows"), "clean_rows": F.col("txn_child_rows") - F.col("txn_orphan_rows")})
     c = F.col
     fmt = F.format_string
     checks = [

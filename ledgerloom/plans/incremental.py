@@ -1,5 +1,4 @@
-"""Incremental maintenance: dimension upserts, SCD2 merges, replay of the
-quarantine, and batch-by-batch fact loading that survives restarts.
+"""Incremental maintenance: dimension upserts, SCD2 merges and replay of the quarantine.
 
 New surrogate keys continue above the existing maximum (one scalar read);
 existing keys never change.
@@ -7,20 +6,12 @@ existing keys never change.
 
 from __future__ import annotations
 
-import datetime as dt
-import time
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import date_key, utc_date
 from ledgerloom.operators.clean import dedup_exact, dedup_keep_first
-from ledgerloom.operators.keys import bounded_broadcast, global_index, lookup_side_join, neighbour_within
-from ledgerloom.plans.star import CUSTOMER_ATTRS, Star, account_customer_keys, clean_customers
-from ledgerloom.schemas import RAW_SCHEMAS, STAR_SCHEMAS, columns
-from ledgerloom.session import is_missing_path
+from ledgerloom.operators.keys import global_index, lookup_side_join, neighbour_within
+from ledgerloom.plans.star import CUSTOMER_ATTRS, clean_customers
 
 
 def _max_key(dim: DataFrame, sk: str) -> int:
@@ -89,126 +80,3 @@ def held_on_arrival(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     t = lookup_side_join(transactions, first_seen, "account_id", "left")
     held = t.where(F.col("_first").isNull() | (F.col("_first") > F.col("received_at")))
     return held.select(*transactions.columns, F.col("_first").isNotNull().alias("resolved"))
-
-
-def arrival_months(transactions: DataFrame) -> dict[dt.date, int]:
-    """First days (UTC) of the months in which transactions arrived, in order, each with its latest arrival
-    in microseconds; one small row per month."""
-    month = F.trunc(utc_date(F.col("received_at")), "month").alias("m")
-    months = transactions.groupBy(month).agg(F.max(F.unix_micros("received_at")).alias("latest"))
-    return dict(sorted((r["m"], r["latest"]) for r in months.collect() if r["m"] is not None))
-
-
-def _fact_columns() -> list:
-    return ["transaction_id", "account_sk", "customer_sk", "branch_sk", "product_sk",
-            date_key(F.col("txn_date")).alias("date_id"), "amount", "transaction_type", "channel",
-            "is_fraud_flag"]
-
-
-def _month_bounds(m: dt.date) -> tuple[dt.datetime, dt.datetime]:
-    start = dt.datetime(m.year, m.month, 1, tzinfo=dt.timezone.utc)
-    end = dt.datetime(m.year + (m.month == 12), m.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
-    return start, end
-
-
-TABLE_SCHEMAS = {table: ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
-                 for table, schema in (("fact", STAR_SCHEMAS["fact_transactions"]), ("quarantine", RAW_SCHEMAS["transactions"]))}
-
-
-class IncrementalFactLoader:
-    """Loads transactions into ``<root>/fact`` and ``<root>/quarantine`` one
-    arrival month at a time.
-
-    Every run writes its batches into folders of its own and then records
-    them under ``<root>/_loaded``, both tables at once.  Readers take each
-    batch from the newest run that has recorded it.  What a stopped run left
-    is never read, so no batch is lost or loaded twice.  The record has the
-    latest arrival, so a month that has received more rows since is loaded
-    again, whole.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def recorded(self) -> DataFrame:
-        """The run to take each batch from, and the latest arrival that it covers; one row per month."""
-        log = self.spark.read.schema("batch int, latest long, run string").json(f"{self.root}/_loaded/*")
-        return log.groupBy("batch").agg(F.max(F.struct("run", "latest")).alias("newest")).select("batch", "newest.*")
-
-    def loaded(self) -> dict[int, int]:
-        """The recorded batches, each with the latest arrival that it covers."""
-        try:
-            return {r["batch"]: r["latest"] for r in self.recorded().collect()}
-        except AnalysisException as error:
-            if not is_missing_path(error):
-                raise
-            return {}
-
-    def _write(self, df: DataFrame, table: str, run: str) -> None:
-        df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run", "batch").parquet(f"{self.root}/{table}")
-
-    def _read(self, table: str) -> DataFrame:
-        runs = F.broadcast(self.recorded().select("run", "batch"))
-        schema = f"{TABLE_SCHEMAS[table]}, run string, batch int"  # stated, as a table may have no rows yet
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}").join(runs, ["run", "batch"], "left_semi").drop("run")
-
-    def load(self, transactions: DataFrame, star: Star, stop_after: int | None = None,
-             batches_per_job: int | None = None) -> list[int]:
-        """Load every arrival month with rows not yet recorded, oldest first.
-
-        Pending months are written ``batches_per_job`` at a time (all at once
-        by default, when catching up); each still lands in its own partition
-        and is recorded on its own.  ``stop_after`` ends the run after that
-        many batches, as an interrupted run would.  Returns the batches loaded.
-        """
-        done = self.loaded()
-        pending = {m: latest for m, latest in arrival_months(transactions).items() if latest > done.get(m.year * 100 + m.month, -1)}
-        return self._load(transactions, star, dict(list(pending.items())[:stop_after]), batches_per_job)
-
-    def release(self, transactions: DataFrame, star: Star) -> list[int]:
-        """Move quarantined rows whose account is in ``star`` by now to the fact.
-
-        Their batches are loaded again and replace both tables' rows at once, so none is lost or doubled.
-        """
-        known = star.dim_account.select("account_id")
-        found = lookup_side_join(self._read("quarantine"), known, "account_id", "left_semi")
-        held = {r["batch"] for r in found.select("batch").distinct().collect()}
-        months = {m: latest for m, latest in arrival_months(transactions).items() if m.year * 100 + m.month in held}
-        return self._load(transactions, star, months, 1)
-
-    def _load(self, transactions: DataFrame, star: Star, months: dict[dt.date, int], batches_per_job: int | None) -> list[int]:
-        keys = account_customer_keys(star.dim_account, star.dim_customer).checkpoint(eager=True)
-        branch = bounded_broadcast(star.dim_branch.select("branch_id", "branch_sk"), materialize=False)
-        product = bounded_broadcast(star.dim_product.select("product_id", "product_sk"), materialize=False)
-        pending = list(months)
-        step = batches_per_job or max(len(pending), 1)
-        loaded_now = []
-        for i in range(0, len(pending), step):
-            chunk = pending[i:i + step]
-            start, _ = _month_bounds(chunk[0])
-            _, end = _month_bounds(chunk[-1])
-            rows = transactions.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-            day = utc_date(F.col("received_at"))
-            rows = rows.withColumn("batch", (F.year(day) * 100 + F.month(day)).cast("int"))
-            batches = [m.year * 100 + m.month for m in chunk]
-            rows = rows.where(F.col("batch").isin(batches))
-            routed = lookup_side_join(rows, keys, "account_id", "left", materialize=False)
-            clean = routed.where(F.col("account_sk").isNotNull()).join(branch, "branch_id", "left") \
-                .join(product, "product_id", "left")
-            fact = clean.select(*_fact_columns(), "batch")
-            quarantine = routed.where(F.col("account_sk").isNull()).select(*columns("transactions"), "batch")
-            run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-            self._write(fact, "fact", run)
-            self._write(quarantine, "quarantine", run)
-            # One record file per job, written after both tables are committed.
-            self.spark.createDataFrame([(b, months[m], run) for b, m in zip(batches, chunk)], "batch int, latest long, run string") \
-                .coalesce(1).write.json(f"{self.root}/_loaded/{run}")
-            loaded_now += batches
-        return loaded_now
-
-    def fact(self) -> DataFrame:
-        return self._read("fact").drop("batch")
-
-    def quarantine(self) -> DataFrame:
-        return self._read("quarantine").drop("batch")

@@ -166,6 +166,19 @@ class Star:
     def routed_transactions(self) -> DataFrame:
         return route_transactions(self.raw.transactions, self.dim_account, self.dim_customer)
 
+    @cached_property
+    def routed_counts(self) -> DataFrame:
+        """One row: ``routed_rows``, all transactions, and ``quarantined_rows``.
+
+        Unless the transactions have been routed already, no key is built for it.
+        """
+        if "routed_transactions" in self.__dict__:
+            known = self.routed_transactions.select(F.col("account_sk").isNotNull().alias("known"))
+        else:
+            accounts = self.known_accounts.withColumn("known", F.lit(True))
+            known = lookup_side_join(self.raw.transactions.select("account_id"), accounts, "account_id").select(F.coalesce("known", F.lit(False)).alias("known"))
+        return known.agg(F.count("*").alias("routed_rows"), F.count_if(~F.col("known")).alias("quarantined_rows"))
+
     @cached_property
     def fact_transactions(self) -> DataFrame:
         return fact_from_routed(self.routed_transactions, self.dim_branch, self.dim_product)
