@@ -14,6 +14,7 @@ from ledgerloom.operators.scd2 import current_rows, scd2
 from ledgerloom.plans import checks, kpis, star as star_plan
 from ledgerloom.plans.refresh import ARRIVAL_DATES, GrowingWarehouse, rows_by_batch, segments_by_batch, volume_restatements
 from ledgerloom.plans.star import Star, build_star
+from ledgerloom.plans.survival import customer_survival
 from ledgerloom.schemas import columns
 from ledgerloom.session import new_work_dir, stored
 from ledgerloom.sources.raw import read_all_raw, read_raw
@@ -577,6 +578,11 @@ FROM transactions t LEFT JOIN fr ON t.account_id = fr.account_id
 WHERE fr.f IS NULL OR fr.f > t.received_at"""
 
 
+def churn_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers still active a given time after their first transaction, per segment."""
+    return customer_survival(load_star(spark, folder))
+
+
 # -- models ---------------------------------------------------------------------------------------
 
 def fraud_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from ledgerloom.operators.clean import dedup_exact, dedup_keep_first
 from ledgerloom.operators.keys import global_index, lookup_key, lookup_side_join, neighbour_within
 from ledgerloom.plans import checks
 from ledgerloom.plans.published import StoredStar
-from ledgerloom.plans.star import CUSTOMER_ATTRS, account_customer_keys, build_dim_branch, build_dim_date, build_dim_product, clean_customers
+from ledgerloom.plans.star import CUSTOMER_ATTRS, STAR_CTES_SQL, account_customer_keys, build_dim_branch, build_dim_date, build_dim_product, clean_customers
 from ledgerloom.schemas import MONEY_SUM, STAR_SCHEMAS, columns
 from ledgerloom.session import is_missing_path, stored
 from ledgerloom.sources.raw import RawTables
@@ -279,3 +279,53 @@ def volume_restatements(warehouse: GrowingWarehouse) -> DataFrame:
     return changes.select(F.col("batch").alias("batch_month"), *figure,
                           F.sum("n").over(before).alias("old_count"), F.sum("amount").over(before).cast(MONEY_SUM).alias("old_amount"),
                           F.sum("n").over(so_far).alias("new_count"), F.sum("amount").over(so_far).cast(MONEY_SUM).alias("new_amount"))
+
+
+def _entered_sql(period: str) -> str:
+    """Clean transactions with the batch in which they entered the fact, and all batches (DuckDB)."""
+    return f"""
+arrivals AS (
+  SELECT t.*, date_trunc('{period}', t.received_at)::DATE AS arrived, a.customer_id,
+         greatest(date_trunc('{period}', t.received_at), date_trunc('{period}', a.received_at))::DATE AS entered, a.account_id IS NOT NULL AS clean
+  FROM transactions t LEFT JOIN acct_first a ON a.account_id = t.account_id),
+entries AS (
+  SELECT i.*, b.branch_name, p.product_name FROM arrivals i LEFT JOIN dim_branch b ON i.branch_id = b.branch_id
+  LEFT JOIN dim_product p ON i.product_id = p.product_id WHERE clean)"""
+
+
+# Reference SQL (DuckDB): the state after each batch, recomputed from all records up to it.
+SEGMENTS_BY_QUARTER_SQL = STAR_CTES_SQL + f""",{_entered_sql('quarter')},
+batches AS (
+  SELECT DISTINCT date_trunc('quarter', d)::DATE AS batch_start FROM (
+    SELECT record_date AS d FROM customers UNION ALL SELECT app_date FROM loan_applications
+    UNION ALL SELECT received_at::DATE FROM accounts UNION ALL SELECT received_at::DATE FROM transactions)),
+latest AS (
+  SELECT q.batch_start, c.customer_id, arg_max(c.segment, c.customer_sk) AS segment
+  FROM batches q JOIN cust_numbered c ON date_trunc('quarter', c.effective_date) <= q.batch_start GROUP BY 1, 2),
+facts AS (
+  SELECT entered, customer_id, amount, 1 AS txn, 0 AS loan FROM entries
+  UNION ALL SELECT date_trunc('quarter', app_date), customer_id, NULL, 0, 1 FROM loan_applications l
+  LEFT JOIN dim_branch b ON l.branch_id = b.branch_id LEFT JOIN dim_product p ON l.product_id = p.product_id)
+SELECT q.batch_start, v.segment, sum(txn)::BIGINT AS txn_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount, sum(loan)::BIGINT AS loan_count
+FROM batches q JOIN facts f ON f.entered <= q.batch_start
+LEFT JOIN latest v ON v.batch_start = q.batch_start AND v.customer_id = f.customer_id GROUP BY 1, 2"""
+
+ROWS_BY_MONTH_SQL = STAR_CTES_SQL + f""",{_entered_sql('month')},
+batches AS (
+  SELECT DISTINCT date_trunc('month', received_at)::DATE AS m FROM (SELECT received_at FROM accounts UNION ALL SELECT received_at FROM transactions))
+SELECT m AS batch_month, (SELECT count(*) FROM arrivals WHERE clean AND entered = m AND arrived < m) AS released_rows,
+       (SELECT count(*) FROM acct_first WHERE date_trunc('month', received_at) <= m) AS account_rows,
+       (SELECT count(*) FROM entries WHERE entered <= m) AS fact_rows,
+       (SELECT count(*) FROM arrivals WHERE arrived <= m AND (NOT clean OR entered > m)) AS quarantine_rows
+FROM batches"""
+
+RESTATEMENTS_SQL = STAR_CTES_SQL + f""",{_entered_sql('month')},
+changes AS (
+  SELECT entered AS batch_month, branch_name, product_name, year(txn_date)::INT AS year, month(txn_date)::INT AS month, count(*) AS n, sum(amount) AS amount
+  FROM entries WHERE branch_name IS NOT NULL AND product_name IS NOT NULL AND txn_date IS NOT NULL GROUP BY ALL)
+SELECT c.batch_month, c.branch_name, c.product_name, c.year, c.month,
+       sum(o.n) FILTER (o.batch_month < c.batch_month)::BIGINT AS old_count,
+       CAST(sum(o.amount) FILTER (o.batch_month < c.batch_month) AS DECIMAL(28,2)) AS old_amount,
+       sum(o.n)::BIGINT AS new_count, CAST(sum(o.amount) AS DECIMAL(28,2)) AS new_amount
+FROM changes c JOIN changes o ON (o.branch_name, o.product_name, o.year, o.month) = (c.branch_name, c.product_name, c.year, c.month)
+ AND o.batch_month <= c.batch_month GROUP BY ALL"""

@@ -5,11 +5,15 @@ import os
 import pytest
 
 from ledgerloom import jobs
-from ledgerloom.plans import activity, build, checks, dashboard, kpis, reports, star
+from ledgerloom.plans import activity, build, checks, dashboard, kpis, refresh, reports, star, survival
 from ledgerloom.sources import warehouse
 from oracle import assert_same
 
 PAIRS = [
+    (jobs.warehouse_refresh, refresh.SEGMENTS_BY_QUARTER_SQL),
+    (jobs.quarantine_release, refresh.ROWS_BY_MONTH_SQL),
+    (jobs.kpi_restatements, refresh.RESTATEMENTS_SQL),
+    (jobs.churn_survival, survival.SURVIVAL_SQL),
     (jobs.dedup_customers, jobs.DEDUP_EXACT_SQL),
     (jobs.first_account_records, jobs.DEDUP_KEEP_FIRST_SQL),
     (jobs.normalized_names, jobs.NORMALIZE_NAME_SQL),
