@@ -118,13 +118,14 @@ def in_slices(docs: DataFrame) -> tuple[DataFrame, int]:
         return pd.Series([[s, lender[i]] if i in lender else [s] for s, i in zip(np.searchsorted(cuts, ids, "right"), ids)])
 
     dealt = docs.select("*", F.posexplode(slices_of("doc_id")).alias("borrowed", "slice"))
-    return dealt, len(firsts)
+    return dealt, max(1, len(firsts))
 
 
 def edited_and_next(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document, and compare it with an edited version of itself and with the next document.
 
-    The edited version ends with the start of the next document, by id, instead of its own last quarter.
+    The edited version ends with the start of the next document, by id, instead of its own last quarter.  A null text
+    is empty; no documents give no rows.
     """
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     bound_batches(spark)

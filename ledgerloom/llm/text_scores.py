@@ -98,8 +98,11 @@ class Trie:
         return at, context
 
     def log10(self, grams: np.ndarray, k: int = ORDER) -> np.ndarray:
-        """Log-probability of the last byte given those before it: of the longest n-gram known, plus back-off."""
-        if not k:
+        """Log-probability of the last byte given those before it: of the longest n-gram known, plus back-off.
+
+        All bytes are equally probable if nothing was learned.
+        """
+        if not k or not len(self._arrays[f"p{k}"]):
             return np.full(len(grams), -np.log10(256))
         at, context = self.node(grams, k)
         out = -STEP * self._arrays[f"p{k}"][np.maximum(at, 0)].astype(np.float64)
@@ -279,7 +282,10 @@ def held_out() -> Column:
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document, with counts from six sevenths of them."""
+    """Score every document, with counts from six sevenths of them.
+
+    A null text is empty.  If none is left to learn from, no word is known and all bytes are equally probable.
+    """
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(8, size // SHARD_BYTES)
