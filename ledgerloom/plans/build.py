@@ -1,7 +1,7 @@
 """One warehouse run: raw tables in, a published build of nine outputs out.
 
-The transaction split (fact or quarantine) is computed once and checkpointed
-to the shared folder; both outputs and the quality log read it from there.
+The transaction split (fact or quarantine) is computed once and stored in
+the shared folder; both outputs and the quality log read it from there.
 The quality log is computed from the tables as written, not by rebuilding
 them.
 """
@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import checks
-from ledgerloom.plans.star import STAGED_OUTPUTS, Star
+from ledgerloom.plans.star import STAGED_OUTPUTS, Star, build_dim_branch, build_dim_date, build_dim_product, quarantine_from_routed
 from ledgerloom.schemas import STAGING_SCHEMAS
 from ledgerloom.sources.csv import read_csv_typed, write_csv
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.warehouse import BuildStore
 from ledgerloom.operators.quality import compare_results
+from ledgerloom.session import stored
 
 NINE_OUTPUTS = (*STAGED_OUTPUTS, "data_quality_log")
 
 
 def materialize_split(star: Star) -> Star:
-    """Checkpoint the routed transactions so the fact and the quarantine share one pass."""
-    star.__dict__["routed_transactions"] = star.routed_transactions.checkpoint(eager=True)
+    """Store the routed transactions so the fact and the quarantine share one pass."""
+    routed = stored(star.routed_transactions, "routed")
+    star.__dict__.update(routed_transactions=routed, quarantine_transactions=quarantine_from_routed(routed))
     return star
 
 
@@ -36,16 +38,27 @@ def staged_outputs(star: Star) -> dict[str, DataFrame]:
 
 
 def build_warehouse(spark: SparkSession, raw: RawTables, root: str) -> tuple[str, DataFrame]:
-    """Build, write and publish the nine outputs; return (build id, row counts)."""
+    """Build, write and publish the nine outputs; return (build id, row counts).
+
+    Each table is computed once: what comes later reads it as it was written.
+    """
     store = BuildStore(spark, root)
     build_id = store.new_build_id()
-    star = materialize_split(Star(raw))
-    for name in STAGED_OUTPUTS:
-        store.write_table(build_id, name, getattr(star, name))
-    written = Star(raw)
-    written.__dict__.update({n: store.read(n, build_id) for n in STAGED_OUTPUTS})
-    written.__dict__["routed_transactions"] = star.routed_transactions
-    store.write_table(build_id, "data_quality_log", checks.quality_log(written))
+    star = Star(raw)
+
+    def write(name: str, table: DataFrame) -> None:
+        store.write_table(build_id, name, table)
+        star.__dict__[name] = store.read(name, build_id)
+
+    write("dim_branch", build_dim_branch(raw.branches))
+    write("dim_product", build_dim_product(raw.products))
+    write("dim_date", build_dim_date(raw.transactions, raw.loan_applications))
+    write("dim_customer", star.dim_customer)
+    write("dim_account", star.dim_account)
+    materialize_split(star)
+    for name in ("fact_transactions", "fact_loan_applications", "quarantine_transactions"):
+        write(name, getattr(star, name))
+    store.write_table(build_id, "data_quality_log", checks.quality_log(star))
     store.publish(build_id, list(NINE_OUTPUTS))
     parts = [store.read(n, build_id).agg(F.lit(n).alias("table_name"), F.count("*").alias("n_rows"))
              for n in NINE_OUTPUTS]
