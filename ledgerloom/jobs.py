@@ -12,6 +12,7 @@ from ledgerloom.operators.keys import add_surrogate_key, lookup_key
 from ledgerloom.operators.quality import compare_results, profile, row_counts
 from ledgerloom.operators.scd2 import current_rows, scd2
 from ledgerloom.plans import checks, kpis, star as star_plan
+from ledgerloom.plans.discovery import discover_constraints
 from ledgerloom.plans.refresh import ARRIVAL_DATES, GrowingWarehouse, rows_by_batch, segments_by_batch, volume_restatements
 from ledgerloom.plans.star import Star, build_star
 from ledgerloom.plans.survival import customer_survival
@@ -583,6 +584,11 @@ def churn_survival(spark: SparkSession, folder: str) -> DataFrame:
     return customer_survival(load_star(spark, folder))
 
 
+def keys_and_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and references that hold in the raw tables apart from a few bad rows."""
+    return discover_constraints(read_all_raw(spark, folder).as_dict())
+
+
 # -- models ---------------------------------------------------------------------------------------
 
 def fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
