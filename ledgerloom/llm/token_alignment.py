@@ -4,8 +4,8 @@ Each tokenizer's tokens end at certain bytes of the text.  Where tokens of both
 cut, so each cut closes a group of tokens that stand for the same bytes.  A dictionary from end to
 token index per tokenizer, and the intersection of their keys, give the groups.
 
-Neither tokenizer lets a token cross a space between two other characters, so a text is aligned run by
-run between such spaces, and short runs are remembered.
+Neither tokenizer lets a token cross a space between two other characters, so a long text is cut at such spaces
+and aligned piece by piece.
 
 How often two tokens are linked over all documents comes from blocks of documents: each block stores
 its distinct pairs once, so that only they are shuffled and counted, not each link of each document.
@@ -19,7 +19,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_bpe import SPLIT_PATTERN, read_ranks
-from ledgerloom.llm.common import Remembered, bound_batches, read_table
+from ledgerloom.llm.common import bound_batches, read_table
 from ledgerloom.session import stored
 
 BLOCK_CHARS = 1 << 22
+RUN_CHARS = 1 << 16
 RUN_EDGE = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"
 
@@ -65,21 +66,24 @@ def read_pieces(path: str | None = None) -> bytes:
 
 def cut_groups(a: list[int], a_bytes: list[bytes], b: list[int], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]]:
     """Groups of ids that stand for the same bytes: cut wherever tokens of both sides end."""
-    def ends(tokens):
-        total, found = 0, {}
-        for i, token in enumerate(tokens, 1):
-            total += len(token)
-            found[total] = i
-        return found
-
-    ends_a, ends_b = ends(a_bytes), ends(b_bytes)
+    ends_a, ends_b = (dict(zip(accumulate(map(len, tokens)), range(1, len(tokens) + 1))) for tokens in (a_bytes, b_bytes))
     groups, i, j = [], 0, 0
     for end in sorted(ends_a.keys() & ends_b.keys()):
-        groups.append((a[i:ends_a[end]], b[j:ends_b[end]]))
-        i, j = ends_a[end], ends_b[end]
+        next_i, next_j = ends_a[end], ends_b[end]
+        groups.append((a[i:next_i], b[j:next_j]))
+        i, j = next_i, next_j
     return groups
 
 
+def cut_text(text: str, chars: int = RUN_CHARS) -> Iterator[str]:
+    """Pieces of about ``chars`` characters, cut at spaces between two other characters, without those spaces."""
+    start = 0
+    while len(text) - start > chars and (edge := RUN_EDGE.search(text, start + chars)):
+        yield text[start:edge.start()]
+        start = edge.end()
+    yield text[start:]
+
+
 class Aligner:
     """Aligns the tokens of a byte-level vocabulary with those of a vocabulary of pieces."""
 
@@ -94,21 +98,20 @@ class Aligner:
             raise ValueError("a piece crosses a space, so that texts cannot be cut at spaces")
         self._bytes_b = [bytes([int(name[1:-1], 16)]) if model.is_byte(i) else name.replace(SPACE, " ").encode()
                          for i, name in enumerate(names)]
-        self._of_run = Remembered(self._align_run, 1 << 17)
 
     def _align_run(self, run: str) -> Run | None:
         a, b = self._encode_a(" " + run), self._encode_b(run)
-        a_bytes, b_bytes = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
+        a_bytes, b_bytes = list(map(self._bytes_a.__getitem__, a)), list(map(self._bytes_b.__getitem__, b))
         if not b"".join(a_bytes) == b"".join(b_bytes) == (" " + run).encode():
             return None
         groups = cut_groups(a, a_bytes, b, b_bytes)
         return Run(len(a), len(b), sum(len(x) * len(y) for x, y in groups),
-                   ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups),
+                   ";".join([f"{x[0]}|{y[0]}" if len(x) == len(y) == 1 else ",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups]),
                    [(x[-1] << 32) + y[-1] for x, y in groups])
 
     def align(self, text: str | None) -> list[Run]:
         """The text's runs in order; none if it is null or empty, or either tokenizer changes its bytes."""
-        runs = [self._of_run[run] for run in RUN_EDGE.split(text)] if text else []
+        runs = [self._align_run(run) for run in cut_text(text)] if text else []
         return [] if None in runs else runs
 
 
