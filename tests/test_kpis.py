@@ -77,6 +77,23 @@ def test_null_flag_counts_as_not_flagged(spark):
     assert (r.total_txns, r.flagged_txns, r.fraud_rate_pct) == (2, 1, 50.0)
 
 
+def test_rates_per_group(spark):
+    raw = raw_tables(
+        spark, branches=[branch("BR001", province="ON"), branch("BR002", province="QC")],
+        products=[product("PRD001", name="Home"), product("PRD002", name="Car")],
+        customers=[customer("C1", D(2023, 1, 1))], accounts=[account("A1", "C1")],
+        transactions=[txn(f"T{i}", "A1", D(2024, month, 1), flag=flag) for i, (month, flag) in enumerate(
+            [(1, False), (1, True), (1, False), (2, False), (2, None), (3, True)])],
+        loan_applications=[loan(f"L{i}", "C1", D(2024, 1, 1), approved, defaulted, branch_id, product_id)
+                           for i, (product_id, branch_id, approved, defaulted) in enumerate([
+                               ("PRD001", "BR001", True, True), ("PRD001", "BR001", True, False), ("PRD001", "BR001", True, False),
+                               ("PRD001", "BR002", True, True), ("PRD002", "BR001", True, False), ("PRD002", "BR001", False, False)])])
+    assert [tuple(r) for r in kpis.loan_default_rate(Star(raw)).collect()] == [
+        ("Home", "QC", 1, 1, 100.0), ("Home", "ON", 3, 1, 33.33), ("Car", "ON", 1, 0, 0.0)]
+    assert [tuple(r) for r in kpis.fraud_rate(Star(raw)).collect()] == [
+        (2024, 1, 3, 1, 33.333), (2024, 2, 2, 0, 0.0), (2024, 3, 1, 1, 100.0)]
+
+
 def test_quality_log_order_and_failures(spark):
     st = _star(spark, accounts=[account("A1", "C1"), account("A2", "GHOST")],
                transactions=[txn("T1", "A1", D(2024, 1, 1))])

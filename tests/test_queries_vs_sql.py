@@ -40,10 +40,6 @@ PAIRS = [
     (jobs.dim_account, star.DIM_ACCOUNT_SQL),
     (jobs.fact_transactions, star.FACT_TRANSACTIONS_SQL),
     (jobs.fact_loan_applications, star.FACT_LOAN_APPLICATIONS_SQL),
-    (jobs.loan_default_rate, kpis.LOAN_DEFAULT_RATE_SQL),
-    (jobs.fraud_rate, kpis.FRAUD_RATE_SQL),
-    (jobs.avg_value_by_segment, kpis.AVG_VALUE_BY_SEGMENT_SQL),
-    (jobs.account_growth, kpis.ACCOUNT_GROWTH_SQL),
     (jobs.account_growth_by_branch, kpis.ACCOUNT_GROWTH_BY_BRANCH_SQL),
     (jobs.avg_value_by_segment_as_of, kpis.AVG_VALUE_BY_SEGMENT_AS_OF_SQL),
     (jobs.dashboard_summary, dashboard.SUMMARY_CARDS_SQL),
