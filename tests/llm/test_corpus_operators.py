@@ -235,15 +235,45 @@ def test_scores_and_word_counts(spark):
     assert foreign[0].score / len(prose(500, 60)) > foreign[1].score / len(prose(501, 60, "bb")) + 0.5
 
 
+def n_gram(context: bytes, last: int) -> int:
+    return int.from_bytes(context[::-1] + bytes([last]))
+
+
 def test_model_probabilities_sum_to_one(spark):
-    counts = text_scores.count_table(documents(spark, [prose(i, 80) for i in range(20)]), 8)
-    total = counts.where("kind = 1").agg(F.sum("n")).first()[0]
-    trie = text_scores.mapped(text_scores.packed(text_scores.build_trie(*text_scores.frequent(counts, text_scores.GRAMS, total, 1 << 21))))
+    counts = text_scores.count_table(documents(spark, [prose(i, 80) for i in range(20)]), 1)
+    found = counts.where("kind = 1").first()
+    trie = text_scores.mapped(text_scores.packed(text_scores.build_trie(
+        np.frombuffer(found["keys"], np.uint64), np.frombuffer(found["counts"], np.int64), text_scores.shared_grams(counts))[0]))
     for context in (b"kalom", b"\xff\xff\xff\xff\xff", b"zzzzz"):
-        grams = np.array([int.from_bytes(context + bytes([b])) for b in range(256)], np.uint64)
+        grams = np.array([n_gram(context, b) for b in range(256)], np.uint64)
         assert (10 ** trie.log10(grams)).sum() == pytest.approx(1, abs=0.05)  # quantised
 
 
+@pytest.mark.parametrize("most_frequent", [1, 300, 1 << 21])
+def test_scores_equal_plain_smoothing(spark, monkeypatch, most_frequent):
+    """However many n-grams go to every task, the scores are those of counts in dictionaries."""
+    monkeypatch.setattr(text_scores, "MOST_FREQUENT_GRAMS", most_frequent)
+    texts = ODD + [prose(i, 30) for i in range(40)]
+    padded = [b"\xff" * 5 + re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode() + b"\xff" for t in texts]
+    seen, follow = Counter(), {}
+    for t in padded[:30]:
+        for i in range(5, len(t)):
+            for k in range(6):
+                seen[t[i - k:i], t[i]] += 1
+                follow.setdefault(t[i - k:i], Counter())[t[i]] += 1
+
+    def p(context: bytes, last: int) -> float:
+        shorter = p(context[1:], last) if context else 1 / 256
+        n = follow.get(context)
+        return (n[last] + len(n) * shorter) / (n.total() + len(n)) if n else shorter
+
+    docs = documents(spark, texts)
+    rows = {r.doc_id: r.score for r in text_scores.score(docs, text_scores.count_table(docs.where("doc_id < 30"), 8), 8).collect()}
+    for i, t in enumerate(padded):
+        wanted = sum(math.log10(p(t[j - 5:j], t[j])) for j in range(5, len(t)))
+        assert rows[i] == pytest.approx(wanted, abs=text_scores.STEP * (len(t) - 5))
+
+
 def test_fingerprints_of_equal_similar_and_other_texts():
     texts = [*ODD, prose(1, 900), prose(1, 900), prose(1, 700) + prose(2, 200), prose(3, 900, "bb")]
     found = fingerprints.fingerprints(texts)
