@@ -37,7 +37,7 @@ SHARED = 3  # n-grams of up to so many bytes are in every shard: at most 2**24
 MOST_FREQUENT_GRAMS = 1 << 21  # n-grams at least as frequent as one in so many bytes go to every task
 MOST_FREQUENT_WORDS = 1 << 16  # words at least as frequent as one in so many go to every task
 STEP = 1 / 32  # of the quantised base-10 logarithms
-SHARD_BYTES = 1 << 26
+SHARD_BYTES = 1 << 24
 BUFFER_BYTES = 1 << 21
 WORDS, GRAMS = 0, 1
 BYTE = np.uint64(255)
