@@ -16,10 +16,10 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, chain
+from itertools import accumulate, chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -64,15 +64,11 @@ def read_pieces(path: str | None = None) -> bytes:
         return f.read()
 
 
-def cut_groups(a: list[int], a_bytes: list[bytes], b: list[int], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """Groups of ids that stand for the same bytes: cut wherever tokens of both sides end."""
-    ends_a, ends_b = (dict(zip(accumulate(map(len, tokens)), range(1, len(tokens) + 1))) for tokens in (a_bytes, b_bytes))
-    groups, i, j = [], 0, 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        next_i, next_j = ends_a[end], ends_b[end]
-        groups.append((a[i:next_i], b[j:next_j]))
-        i, j = next_i, next_j
-    return groups
+def common_cuts(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> list[tuple[int, int]]:
+    """Where tokens of these sizes end together: how many tokens of each side lie before each such end, in order."""
+    ends_a, ends_b = (dict(zip(accumulate(sizes), count(1))) for sizes in (a_sizes, b_sizes))
+    ends = sorted(ends_a.keys() & ends_b.keys())
+    return list(zip(map(ends_a.__getitem__, ends), map(ends_b.__getitem__, ends)))
 
 
 def cut_text(text: str, chars: int = RUN_CHARS) -> Iterator[str]:
@@ -104,10 +100,16 @@ class Aligner:
         a_bytes, b_bytes = list(map(self._bytes_a.__getitem__, a)), list(map(self._bytes_b.__getitem__, b))
         if not b"".join(a_bytes) == b"".join(b_bytes) == (" " + run).encode():
             return None
-        groups = cut_groups(a, a_bytes, b, b_bytes)
-        return Run(len(a), len(b), sum(len(x) * len(y) for x, y in groups),
-                   ";".join([f"{x[0]}|{y[0]}" if len(x) == len(y) == 1 else ",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups]),
-                   [(x[-1] << 32) + y[-1] for x, y in groups])
+        cuts = common_cuts(map(len, a_bytes), map(len, b_bytes))
+        groups, n_pairs, i, j = [], len(cuts), 0, 0
+        for next_i, next_j in cuts:
+            if next_i - i == next_j - j == 1:
+                groups.append(f"{a[i]}|{b[j]}")
+            else:
+                groups.append(",".join(map(str, a[i:next_i])) + "|" + ",".join(map(str, b[j:next_j])))
+                n_pairs += (next_i - i) * (next_j - j) - 1
+            i, j = next_i, next_j
+        return Run(len(a), len(b), n_pairs, ";".join(groups), [(a[i - 1] << 32) + b[j - 1] for i, j in cuts])
 
     def align(self, text: str | None) -> list[Run]:
         """The text's runs in order; none if it is null or empty, or either tokenizer changes its bytes."""
