@@ -39,7 +39,9 @@ MOST_FREQUENT_WORDS = 1 << 16  # words at least as frequent as one in so many go
 STEP = 1 / 32  # of the quantised base-10 logarithms
 SHARD_BYTES = 1 << 24
 BUFFER_BYTES = 1 << 21
+BUFFER_TOKENS = 1 << 20  # words or n-grams that a task gathers before it sends them to their shards
 WORDS, GRAMS = 0, 1
+SUMS = {"tokens": np.int64, "known": np.int64, "base": np.float64, "score": np.float64}  # of each text
 BYTE = np.uint64(255)
 END = mix(np.zeros(1, np.uint64))  # the token that ends each text; no word has this hash
 
@@ -244,6 +246,15 @@ def shard_of(kind: int, keys: np.ndarray, shards: int) -> np.ndarray:
     return (mix(keys >> np.uint64(8 * (ORDER - SHARED)) if kind == GRAMS else keys) % np.uint64(shards)).astype(np.int32)
 
 
+def dealt(shard: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
+    """A row for each shard in use, with the bytes of its values of every column."""
+    order = np.argsort(shard, kind="stable")
+    used, first = np.unique(shard[order], return_index=True)
+    ends = np.append(first[1:], len(order))
+    parts = {name: values[order] for name, values in columns.items()}
+    return pd.DataFrame({"shard": used} | {name: [v[a:b].tobytes() for a, b in zip(first, ends)] for name, v in parts.items()})
+
+
 def count_table(texts: DataFrame, shards: int) -> DataFrame:
     """All words and n-grams with their counts, in rows (``kind``, ``shard``, ``keys``, ``counts``)."""
     def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -349,14 +360,16 @@ def score(texts: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
         blob, keys, found = model.value
         trie, logs = mapped(blob), np.log10(found + 1.0)
 
-        def elsewhere(kind: int, ids: np.ndarray, wanted: np.ndarray) -> Iterator[pd.DataFrame]:
-            shard = shard_of(kind, wanted, shards)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            for i in np.flatnonzero(np.diff(cuts)):
-                part = order[cuts[i]:cuts[i + 1]]
-                yield pd.DataFrame({"shard": [i], "kind": [kind], "ids": [ids[part].tobytes()], "wanted": [wanted[part].tobytes()],
-                                    "tokens": None, "known": None, "base": None, "score": None})
+        held = {WORDS: [], GRAMS: []}
+
+        def elsewhere(least: int) -> Iterator[pd.DataFrame]:
+            for kind, parts in held.items():
+                if sum(len(ids) for ids, _ in parts) >= least:
+                    ids, wanted = map(np.concatenate, zip(*parts))
+                    parts.clear()
+                    rows = dealt(shard_of(kind, wanted, shards), {"ids": ids, "wanted": wanted})
+                    rows.insert(1, "kind", kind)
+                    yield rows.assign(tokens=None, known=None, base=None, score=None)
 
         for batch in batches:
             ids = batch["doc_id"].to_numpy(np.int64)
@@ -382,13 +395,19 @@ def score(texts: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
                     "known": [np.bincount(text[here], minlength=size).tobytes()],
                     "base": [np.bincount(text[here], logs[at[here]], size).tobytes()],
                     "score": [np.add.reduceat(p, starts).tobytes()]})
-                yield from elsewhere(WORDS, own[text[~here]], tokens[~here])
-                yield from elsewhere(GRAMS, own[np.searchsorted(starts, rare, "right") - 1], grams[rare])
+                held[WORDS].append((own[text[~here]], tokens[~here]))
+                held[GRAMS].append((own[np.searchsorted(starts, rare, "right") - 1], grams[rare]))
+                yield from elsewhere(BUFFER_TOKENS)
+        yield from elsewhere(1)
 
     def add_rare(rows: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"doc_id": np.frombuffer(r.ids, np.int64), "n_tokens": np.frombuffer(r.tokens, np.int64),
-                             "n_known": np.frombuffer(r.known, np.int64), "base": np.frombuffer(r.base),
-                             "score": np.frombuffer(r.score)}) for r in rows[rows["kind"].isna()].itertuples()]
+        """Sums for each text, packed by the group of texts that they go to."""
+        def packed_sums(ids: np.ndarray, **sums: np.ndarray) -> pd.DataFrame:
+            return dealt(shard_of(WORDS, ids.astype(np.uint64), shards), {"ids": ids} | sums).assign(**dict.fromkeys(SUMS.keys() - sums.keys()))[columns]
+
+        columns = ["shard", "ids", *SUMS]
+        own = rows[rows["kind"].isna()]
+        out = [packed_sums(unpacked(own["ids"], np.int64), **{name: unpacked(own[name], kind) for name, kind in SUMS.items()})] if len(own) else []
         learned = shard[shard["trie"].isna()]
         keys, found = unpacked(learned["keys"], np.uint64), unpacked(learned["counts"], np.int64)
         words = rows[rows["kind"] == WORDS]
@@ -397,26 +416,34 @@ def score(texts: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             known = keys[at] == wanted
             ids, place = np.unique(ids[known], return_inverse=True)
-            out.append(pd.DataFrame({"doc_id": ids, "n_tokens": 0, "n_known": np.bincount(place, minlength=len(ids)),
-                                     "base": np.bincount(place, np.log10(found[at[known]] + 1.0), len(ids)), "score": 0.0}))
+            out.append(packed_sums(ids, known=np.bincount(place, minlength=len(ids)),
+                                   base=np.bincount(place, np.log10(found[at[known]] + 1.0), len(ids))))
         grams = rows[rows["kind"] == GRAMS]
         if len(grams):
             trie = mapped(next(iter(shard["trie"].dropna()), short.value))
             wanted, code = np.unique(unpacked(grams["wanted"], np.uint64), return_inverse=True)
             ids, place = np.unique(unpacked(grams["ids"], np.int64), return_inverse=True)
-            out.append(pd.DataFrame({"doc_id": ids, "n_tokens": 0, "n_known": 0, "base": 0.0,
-                                     "score": np.bincount(place, trie.log10(wanted)[code], len(ids))}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "base", "score"])
+            out.append(packed_sums(ids, score=np.bincount(place, trie.log10(wanted)[code], len(ids))))
+        return pd.concat(out) if out else pd.DataFrame(columns=columns)
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = np.unique(unpacked(rows["ids"], np.int64))
+        sums = {"doc_id": ids}
+        for name, kind in SUMS.items():
+            given = rows[rows[name].notna()]
+            place = np.searchsorted(ids, unpacked(given["ids"], np.int64))
+            sums[name] = np.bincount(place, unpacked(given[name], kind), len(ids)).astype(kind)
+        return pd.DataFrame(sums)
 
     looked_up = texts.select("doc_id", "text").mapInPandas(
         look_up, "shard int, kind int, ids binary, wanted binary, tokens binary, known binary, base binary, score binary")
     learned = (counts.where(F.col("kind") == WORDS).select("shard", "keys", "counts")
                .unionByName(tries.select("shard", "trie"), allowMissingColumns=True))
     parts = (looked_up.groupBy("shard").cogroup(learned.groupBy("shard"))
-             .applyInPandas(add_rare, "doc_id long, n_tokens long, n_known long, base double, score double"))
-    sums = parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
-    return sums.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
-                       (F.col("base") - F.col("n_tokens") * float(np.log10(n + distinct + 1))).alias("base_score"), "score")
+             .applyInPandas(add_rare, "shard int, ids binary, tokens binary, known binary, base binary, score binary"))
+    sums = parts.groupBy("shard").applyInPandas(add_up, "doc_id long, tokens long, known long, base double, score double")
+    return sums.select("doc_id", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
+                       (F.col("base") - F.col("tokens") * float(np.log10(n + distinct + 1))).alias("base_score"), "score")
 
 
 def held_out() -> Column:

@@ -12,7 +12,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerloom.llm import (
@@ -235,6 +234,15 @@ def test_scores_and_word_counts(spark):
     assert foreign[0].score / len(prose(500, 60)) > foreign[1].score / len(prose(501, 60, "bb")) + 0.5
 
 
+def test_values_go_to_each_shard_in_one_row():
+    """So the rows don't grow with the number of texts times the number of shards."""
+    shard, ids = np.array([7, 2, 7, 2, 7], np.int32), np.arange(5)
+    rows = text_scores.dealt(shard, {"ids": ids, "sums": ids / 2})
+    assert rows["shard"].tolist() == [2, 7]
+    assert [np.frombuffer(r, np.int64).tolist() for r in rows["ids"]] == [[1, 3], [0, 2, 4]]
+    assert np.frombuffer(rows["sums"][1]).tolist() == [0, 1, 2]
+
+
 def n_gram(context: bytes, last: int) -> int:
     return int.from_bytes(context[::-1] + bytes([last]))
 
