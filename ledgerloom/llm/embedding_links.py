@@ -5,11 +5,15 @@ budget.  After a rotation that spreads it evenly, the dimensions are split into
 vectors must keep to a proportional part of the budget in at least one block, so joining each block
 by range finds every link.  The range join puts vectors into the cells of a grid over a few of the
 block's dimensions, each vector into all cells that its range touches.  Whole vectors then decide.
+
+The vectors of each label are dealt into parts, and each pair of parts is joined in one task.  The grids exist
+only inside the tasks, so a vector is sent once for each part of its label, not once for each cell.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -23,7 +27,8 @@ from ledgerloom.session import stored
 
 THRESHOLD = 0.98
 BLOCK_DIMENSIONS = 8
-CELL_ROWS = 4096  # fuller cells are compared in parts of this size
+PART_ROWS = 1 << 15  # vectors of one label in a part; a task holds two parts
+COMPARED = 1 << 21  # pairs of vectors compared at a time
 SLACK = 1e-9
 BUDGET = 2 - 2 * THRESHOLD + SLACK
 
@@ -66,27 +71,43 @@ def near(a: np.ndarray, b: np.ndarray, budget: float) -> np.ndarray:
     return (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)[None] - 2 * a @ b.T <= budget
 
 
-def linked(own: np.ndarray, others: np.ndarray, block_no: int) -> np.ndarray:
-    """Which pairs reach the threshold, and meet in no earlier block."""
-    out = np.zeros((len(own), len(others)), bool)
-    blocks_b = blocks(others)
-    for start in range(0, len(own), 512):
-        part = own[start:start + 512]
-        blocks_a = blocks(part)
-        budget = BUDGET / len(blocks_a)
-        found = near(blocks_a[block_no], blocks_b[block_no], budget)
-        rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-        if len(rows):
-            found = found[np.ix_(rows, columns)] & (part[rows] @ others[columns].T >= THRESHOLD)
-            for earlier in range(block_no if found.any() else 0):
-                found &= ~near(blocks_a[earlier][rows], blocks_b[earlier][columns], budget)
-            out[np.ix_(start + rows, columns)] = found
-    return out
-
-
-def groups(links: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> list[tuple[int, int]]:
-    """(id, smallest id of its group) for everything connected inside one comparison."""
-    out, left = [], links.any(axis=1)
+def meetings(own: np.ndarray, others: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of two tables of one block that may lie within ``radius``: those of each cell that both touch, once."""
+    grid = max(1, min(own.shape[1], round(math.log(max(1, len(others) / 2000)))))  # finer cells for more vectors
+    row_a, cell_a, inside = touched_cells(own, radius, grid)
+    row_a, cell_a = row_a[inside], cell_a[inside]
+    row_b, cell_b, _ = touched_cells(others, radius, grid)
+    order_a, order_b = np.argsort(cell_a), np.argsort(cell_b)
+    row_a, cell_a, row_b, cell_b = row_a[order_a], cell_a[order_a], row_b[order_b], cell_b[order_b]
+    both = np.intersect1d(cell_a, cell_b)
+    bounds = [np.searchsorted(cells, both, side) for cells in (cell_a, cell_b) for side in ("left", "right")]
+    for start_a, end_a, start_b, end_b in zip(*bounds):
+        columns = row_b[start_b:end_b]
+        step = max(1, COMPARED // len(columns))
+        for start in range(start_a, end_a, step):
+            yield row_a[start:min(end_a, start + step)], columns
+
+
+def linked(own: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers in both tables, and which of their pairs reach the threshold; each such pair comes once."""
+    blocks_a, blocks_b = blocks(own), blocks(others)
+    budget = BUDGET / len(blocks_a)
+    for block_no, (a, b) in enumerate(zip(blocks_a, blocks_b)):
+        for rows, columns in meetings(a, b, math.sqrt(budget)):
+            found = near(a[rows], b[columns], budget)
+            some, other = found.any(axis=1), found.any(axis=0)
+            if some.any():
+                rows, columns = rows[some], columns[other]
+                found = found[np.ix_(some, other)] & (own[rows] @ others[columns].T >= THRESHOLD)
+                for earlier in range(block_no if found.any() else 0):
+                    found &= ~near(blocks_a[earlier][rows], blocks_b[earlier][columns], budget)
+                if found.any():
+                    yield rows, columns, found
+
+
+def groups(links: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> Iterator[np.ndarray]:
+    """The ids of everything connected inside one comparison."""
+    left = links.any(axis=1)
     while left.any():
         rows = np.zeros(len(left), bool)
         rows[left.argmax()] = True
@@ -96,10 +117,29 @@ def groups(links: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> list[tupl
             if (more == rows).all():
                 break
             rows = more
-        members = np.union1d(ids_a[rows], ids_b[columns])
-        out += [(i, members[0]) for i in members]
+        yield np.union1d(ids_a[rows], ids_b[columns])
         left &= ~rows
-    return out
+
+
+def compare(parts: pd.DataFrame) -> pd.DataFrame:
+    """Join two parts of a label, or one with itself: ``id``, links and smallest id of its group for linked vectors."""
+    parts = parts.sort_values("id", ignore_index=True)
+    ids, copies, links, root = parts["id"].to_numpy(), parts["copies"].to_numpy(np.float64), np.zeros(len(parts)), np.arange(len(parts))
+    vectors, in_first = unit(parts["embedding"].tolist()), (parts["part"] == parts["a"]).to_numpy()
+    alone = parts["a"].iloc[0] == parts["b"].iloc[0]
+    first, second = np.flatnonzero(in_first), np.flatnonzero(in_first if alone else ~in_first)
+    for rows, columns, found in linked(vectors[first], vectors[second]) if len(first) and len(second) else ():
+        rows, columns = first[rows], second[columns]
+        found &= rows[:, None] != columns[None]
+        links[rows] += found @ copies[columns]
+        if not alone:
+            links[columns] += copies[rows] @ found
+        for members in groups(found, rows, columns):
+            roots = np.unique(root[members])
+            if len(roots) > 1:
+                root[np.isin(root, roots)] = roots[0]
+    some = links > 0
+    return pd.DataFrame({"id": ids[some], "root": ids[root[some]], "links": links[some]})
 
 
 def similarity_links(vectors: DataFrame) -> DataFrame:
@@ -109,54 +149,26 @@ def similarity_links(vectors: DataFrame) -> DataFrame:
     cosine of at least THRESHOLD.  A vector that is null, empty or zero, or has a null or non-finite
     component, links with nothing.  Ids must be unique whole numbers.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), "label")
     sound = (F.col("label").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
              & F.exists("embedding", lambda x: x != 0))
-    copies = stored(rows.where(sound).groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    largest = copies.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    grid = max(1, min(BLOCK_DIMENSIONS, round(math.log(max(1, largest / 2000)))))  # finer cells for more vectors
-
-    def deal(batches):
-        for batch in batches:
-            for _, same in batch.groupby(batch["embedding"].map(len)):
-                label = mix(same["label"].to_numpy(np.int64).astype(np.uint64) + np.uint64(same["embedding"].iloc[0].size << 40))
-                for block_no, block in enumerate(parts := blocks(unit(same["embedding"].tolist()))):
-                    row, cell, inside = touched_cells(block, math.sqrt(BUDGET / len(parts)), grid)
-                    cell = mix(cell ^ label[row] + np.uint64(block_no))
-                    yield pd.DataFrame({"cell": cell.view(np.int64), "block_no": block_no, "inside": inside,
-                                        "id": same["id"].to_numpy()[row], "copies": same["copies"].to_numpy()[row],
-                                        "embedding": same["embedding"].to_numpy()[row]})
-
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        own, others = cell[cell["own"]], cell[~cell["own"]]
-        if not len(own) or not len(others):
-            return pd.DataFrame({"id": [], "root": [], "links": []})
-        links = linked(unit(own["embedding"].tolist()), unit(others["embedding"].tolist()), int(cell["block_no"].iloc[0]))
-        ids_a, ids_b = own["id"].to_numpy(), others["id"].to_numpy()
-        links &= ids_a[:, None] != ids_b[None]
-        counts = pd.DataFrame({"id": ids_a, "root": ids_a, "links": links @ others["copies"].to_numpy(np.float64)})
-        found = pd.DataFrame(groups(links, ids_a, ids_b), columns=["id", "root"]).assign(links=0.0)
-        return pd.concat([counts[counts["links"] > 0], found])
-
-    dealt = stored(copies.mapInPandas(deal, "cell long, block_no int, inside boolean, id long, copies long, embedding array<double>"), "cells")
-    full = (dealt.groupBy("cell").count()
-            .select("cell", F.ceil(F.col("count") / CELL_ROWS).cast("int").alias("parts")).where("parts > 1"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
-    as_own = F.when(F.col("inside"), F.transform(every, lambda i: F.struct(part.alias("a"), i.alias("b"), F.lit(True).alias("own"))))
-    as_other = F.transform(every, lambda i: F.struct(i.alias("a"), part.alias("b"), F.lit(False).alias("own")))
-    found = stored(dealt.join(full, "cell", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-                   .withColumn("to", F.explode(F.concat(F.coalesce(as_own, F.array().cast("array<struct<a:int,b:int,own:boolean>>")), as_other)))
-                   .select("cell", "block_no", "id", "copies", "embedding", "to.*")
-                   .groupBy("cell", "a", "b").applyInPandas(compare, "id long, root long, links double"), "links")
-
-    of_copies = (copies.select("id", "label", "embedding", "copies")
-                 .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+    # Equal vectors have equal keys: 128 bits that stand for the vector wherever only equality counts.
+    keys = ["label", "size", "key", "second_key"]
+    keyed = vectors.select("vec_id", "label", F.size("embedding").alias("size"), F.when(sound, F.xxhash64("embedding")).alias("key"),
+                           F.xxhash64(F.lit(1), "embedding").alias("second_key"))
+    copies = stored(keyed.where("key is not null").groupBy(keys).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
+    parts = copies.groupBy("label", "size").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    placed = (copies.join(parts, ["label", "size"])
+              .select("id", "copies", "label", "size", "parts", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part")))
+    pairs = (vectors.select(F.col("vec_id").alias("id"), "embedding").join(placed, "id")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("label", "size", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "id", "copies", "embedding"))
+    found = stored(pairs.groupBy("label", "size", "a", "b").applyInPandas(compare, "id long, root long, links double"), "links")
+
+    of_copies = (copies.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
                  .join(components(found.select("id", "root")).withColumnRenamed("node", "id"), "id", "left")
-                 .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links"),
+                 .select(*keys, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links"),
                          F.coalesce("component", "id").alias("component_id")))
-    return (rows.join(of_copies, ["label", "embedding"], "left")
+    return (keyed.join(of_copies, keys, "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -290,6 +290,20 @@ def test_fingerprints_of_equal_similar_and_other_texts():
     assert fingerprints.likeness(found[7], found[10]) < 0.1 and fingerprints.likeness(found[0], found[7]) == 0
 
 
+def test_each_vector_is_sent_once_for_each_part(spark, monkeypatch):
+    """With several parts too, every link is found, and few bytes are stored on the way."""
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.standard_normal((30, 24)), 10, axis=0) + 0.06 * rng.standard_normal((300, 24))
+    whole = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    stored_rows = []
+    monkeypatch.setattr(embedding_links, "PART_ROWS", 70)
+    monkeypatch.setattr(embedding_links, "stored", lambda df, label: stored_rows.append((kept := df.localCheckpoint()).count()) or kept)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in embedding_links.similarity_links(table).collect()}
+    assert [got[i] for i in range(300)] == ((whole @ whole.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert max(stored_rows) <= 300 * 5
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 24))
