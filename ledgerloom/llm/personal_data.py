@@ -24,7 +24,7 @@ from ledgerloom.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 DIGITS = {"card": (14, 19), "phone": (10, 15)}
-TRAINING_DOCS = 20_000
+PARTITION_ROWS = 250_000
 PRECISION = 0.95
 CONTEXT = 20
 
@@ -145,8 +145,8 @@ def _nested(node) -> tuple | float:
     return split.featureIndex(), split.threshold(), _nested(node.leftChild()), _nested(node.rightChild())
 
 
-def learn(docs: DataFrame, text_column: str = "text", max_docs: int = TRAINING_DOCS) -> Model:
-    """Fit the trees on a sample of about ``max_docs`` different texts, chosen by their hash.
+def learn(docs: DataFrame, text_column: str = "text") -> Model:
+    """Fit the trees on the examples of all texts.
 
     Equal texts count once, so one that fills much of the table doesn't decide what is learned.
     Exact matches are the positive examples, also without a phone number's plus sign; impossible
@@ -155,29 +155,33 @@ def learn(docs: DataFrame, text_column: str = "text", max_docs: int = TRAINING_D
     both sorts, no candidate is ever accepted.
     """
     bound_batches(docs.sparkSession)
-    texts = docs.select(F.col(text_column).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    different = docs.agg(F.approx_count_distinct(F.xxhash64(text_column))).first()[0]
-    share = min(1.0, max_docs / max(1, different))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
+    texts = docs.select(F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text")).where(F.col("text").rlike("[0-9@]"))
 
     def examples(batches):
         for batch in batches:
-            rows = []
+            found = []
             for text in batch["text"]:
-                exact = set(exact_spans(text))
+                exact, rows = set(exact_spans(text)), []
                 for span in exact.union(candidates(text)):
                     if span in exact or impossible(text, span):
-                        rows.append((span[2], float(span in exact), features(text, span)))
+                        rows.append({"kind": span[2], "label": float(span in exact), "features": features(text, span)})
                     if span in exact and text[span[0]] == "+":
-                        rows.append((span[2], 1.0, features(text, (span[0] + 1, *span[1:]))))
-            yield pd.DataFrame(rows, columns=["kind", "label", "features"])
+                        rows.append({"kind": span[2], "label": 1.0, "features": features(text, (span[0] + 1, *span[1:]))})
+                found.append(rows)
+            batch = batch[["text_key"]].assign(examples=found)
+            yield batch[batch["examples"].map(len) > 0]
 
-    labelled = stored(sample.mapInPandas(examples, "kind string, label double, features array<double>"), "candidates")
+    of_texts = texts.mapInPandas(examples, "text_key long, examples array<struct<kind:string,label:double,features:array<double>>>")
+    labelled = stored(of_texts.dropDuplicates(["text_key"]).select(F.inline("examples")), "candidates")
     fold = F.pmod(F.xxhash64("kind", "features"), F.lit(2))
     if labelled.where(fold == 0).select("label").distinct().count() < 2:
         return Model([], {})
-    vectors = labelled.where(fold == 0).select("label", array_to_vector("features").alias("features"))
-    fitted = GBTClassifier(maxIter=12, maxDepth=4, seed=7).fit(vectors)
+    # Equal examples are one row with a weight.  Place and order are fixed, so that the same texts give the same trees.
+    weighted = labelled.where(fold == 0).groupBy("label", "features").agg(F.count("*").cast("double").alias("weight"))
+    vectors = (weighted.repartition(-(-weighted.count() // PARTITION_ROWS), "features").sortWithinPartitions("features", "label")
+               .checkpoint(eager=True)
+               .select("label", "weight", array_to_vector("features").alias("features")))
+    fitted = GBTClassifier(maxIter=12, maxDepth=4, seed=7, weightCol="weight").fit(vectors)
     trees = [(w, _nested(t._java_obj.rootNode())) for w, t in zip(fitted.treeWeights, fitted.trees)]
     unlimited = Model(trees, {})
     score = F.udf(lambda row: unlimited.score(row), "double")

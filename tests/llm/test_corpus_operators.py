@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerloom.llm import (
@@ -121,6 +122,15 @@ def test_look_alikes_are_learned_and_redacted(spark):
     assert not personal_data.learn(docs.limit(0)).thresholds
 
 
+def test_examples_of_all_texts_are_learned(spark, monkeypatch):
+    # Made-up numbers, one in each of many short texts.
+    docs = spark.range(45_000).select(F.format_string("id x%014dy", "id").alias("text"))
+    learned_from = []
+    monkeypatch.setattr(personal_data, "stored", lambda df, label: learned_from.append(df.count()) or df.limit(0))
+    personal_data.learn(docs)
+    assert learned_from == [45_000 * 2]
+
+
 def test_copies_of_a_text_do_not_change_what_is_learned(spark, monkeypatch):
     # Made-up contact lines, one of them in many copies.
     texts = [f"{prose(i, 8)} 4111111111111111 {prose(i + 1, 8)} +1 (279) 555-{i:04d} id x4242424242424241y" for i in range(30)]
