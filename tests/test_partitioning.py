@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerloom import jobs
+from ledgerloom.plans import models
 from oracle import multiset
 
 
@@ -21,3 +22,10 @@ def test_same_result_at_any_partition_count(spark, data_root, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_fraud_training_rows_stay_in_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(models, "PARTITION_ROWS", 100)
+    rows = spark.range(1000).selectExpr("cast(id AS string) AS transaction_id", "DATE'2024-01-01' AS txn_date", "id % 9 = 0 AS is_fraud_flag")
+    train = models.fraud_training_rows(rows)
+    assert train.rdd.getNumPartitions() == 10 and train.count() == 1000
