@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
+FILE_ROWS = 500_000  # one task reads a whole file, as quoted values may hold line breaks
 _CORRUPT = "_malformed_record"
 # On read, a quoted empty field ("") is first parsed to this marker and then
 # turned into the empty string: Spark would otherwise map it to NULL, like an
@@ -45,7 +46,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """
     (df.write.mode(mode).options(**_COMMON)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("quoteAll", "false").csv(path))
+     .option("quoteAll", "false").option("maxRecordsPerFile", FILE_ROWS).csv(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
+from ledgerloom.sources import csv
 from ledgerloom.sources.csv import read_csv_typed, write_csv
 
 SCHEMA = T.StructType([
@@ -59,3 +60,12 @@ def test_text_survives_round_trip(spark):
     write_csv(df, path)
     back = read_csv_typed(spark, path, SCHEMA)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_large_tables_become_many_files(spark, tmp_path, monkeypatch):
+    """A file with line breaks inside values is read by one task, so its size is bounded."""
+    monkeypatch.setattr(csv, "FILE_ROWS", 2)
+    rows = spark.range(5).coalesce(1).selectExpr("concat('a\n', id) AS id")
+    write_csv(rows, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert sorted(read_csv_typed(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
