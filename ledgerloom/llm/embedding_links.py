@@ -130,7 +130,7 @@ def compare(parts: pd.DataFrame) -> pd.DataFrame:
     first, second = np.flatnonzero(in_first), np.flatnonzero(in_first if alone else ~in_first)
     for rows, columns, found in linked(vectors[first], vectors[second]) if len(first) and len(second) else ():
         rows, columns = first[rows], second[columns]
-        found &= rows[:, None] != columns[None]
+        found &= ids[rows][:, None] != ids[columns][None]
         links[rows] += found @ copies[columns]
         if not alone:
             links[columns] += copies[rows] @ found
@@ -153,13 +153,14 @@ def similarity_links(vectors: DataFrame) -> DataFrame:
              & F.exists("embedding", lambda x: x != 0))
     # Equal vectors have equal keys: 128 bits that stand for the vector wherever only equality counts.
     keys = ["label", "size", "key", "second_key"]
-    keyed = vectors.select("vec_id", "label", F.size("embedding").alias("size"), F.when(sound, F.xxhash64("embedding")).alias("key"),
+    keyed = vectors.select("vec_id", "embedding", "label", F.size("embedding").alias("size"), F.when(sound, F.xxhash64("embedding")).alias("key"),
                            F.xxhash64(F.lit(1), "embedding").alias("second_key"))
     copies = stored(keyed.where("key is not null").groupBy(keys).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
     parts = copies.groupBy("label", "size").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     placed = (copies.join(parts, ["label", "size"])
-              .select("id", "copies", "label", "size", "parts", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part")))
-    pairs = (vectors.select(F.col("vec_id").alias("id"), "embedding").join(placed, "id")
+              .select("id", "copies", *keys, "parts", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part")))
+    # Ids may repeat, so a vector is found by its keys too.
+    pairs = (keyed.withColumnRenamed("vec_id", "id").join(placed, ["id", *keys]).dropDuplicates(["id", *keys])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("label", "size", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "id", "copies", "embedding"))
     found = stored(pairs.groupBy("label", "size", "a", "b").applyInPandas(compare, "id long, root long, links double"), "links")

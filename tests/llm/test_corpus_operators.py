@@ -314,6 +314,12 @@ def test_each_vector_is_sent_once_for_each_part(spark, monkeypatch):
     assert max(stored_rows) <= 300 * 5
 
 
+def test_repeated_rows_of_embeddings_link_as_copies(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [0.0, 1.0], 0)]
+    got = embedding_links.similarity_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links) for r in got) == [(1, 2), (1, 2), (2, 2), (3, 0)]
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 24))
