@@ -1,8 +1,8 @@
 """Alignment of two tokenizers: which tokens of both cover the same bytes.
 
 Each tokenizer's tokens end at certain bytes of the text.  Where tokens of both end, the text can be
-cut, so each cut closes a group of tokens that stand for the same bytes.  A dictionary from end to
-token index per tokenizer, and the intersection of their keys, give the groups.
+cut, so each cut closes a group of tokens that stand for the same bytes.  The ends of all tokens of a
+piece of text are compared at once, as arrays.
 
 Neither tokenizer lets a token cross a space between two other characters, so a long text is cut at such spaces
 and aligned piece by piece.
@@ -16,10 +16,10 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -51,7 +51,7 @@ class Run(NamedTuple):
     n_b: int
     n_pairs: int
     groups: str
-    links: list[int]
+    links: np.ndarray
 
 
 def read_pieces(path: str | None = None) -> bytes:
@@ -64,11 +64,15 @@ def read_pieces(path: str | None = None) -> bytes:
         return f.read()
 
 
-def common_cuts(a_sizes: Iterable[int], b_sizes: Iterable[int]) -> list[tuple[int, int]]:
-    """Where tokens of these sizes end together: how many tokens of each side lie before each such end, in order."""
-    ends_a, ends_b = (dict(zip(accumulate(sizes), count(1))) for sizes in (a_sizes, b_sizes))
-    ends = sorted(ends_a.keys() & ends_b.keys())
-    return list(zip(map(ends_a.__getitem__, ends), map(ends_b.__getitem__, ends)))
+def common_ends(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens of each side end where one of the other side ends.
+
+    The sizes are those of all tokens of the same bytes, in order; none is 0.
+    """
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    at_a, at_b = np.zeros((2, a_ends[-1] + 1), bool)
+    at_a[a_ends] = at_b[b_ends] = True
+    return at_b[a_ends], at_a[b_ends]
 
 
 def cut_text(text: str, chars: int = RUN_CHARS) -> Iterator[str]:
@@ -85,8 +89,9 @@ class Aligner:
 
     def __init__(self, ranks: bytes, pieces: bytes):
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._encode_a = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={}).encode_ordinary
-        self._bytes_a = {rank: token for token, rank in tokens.items()}
+        self._encode_a = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={}).encode_to_numpy
+        self._sizes_a = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._sizes_a[list(tokens.values())] = list(map(len, tokens))
         model = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self._encode_b = model.encode
         names = [model.id_to_piece(i) for i in range(model.vocab_size())]
@@ -94,27 +99,32 @@ class Aligner:
             raise ValueError("a piece crosses a space, so that texts cannot be cut at spaces")
         self._bytes_b = [bytes([int(name[1:-1], 16)]) if model.is_byte(i) else name.replace(SPACE, " ").encode()
                          for i, name in enumerate(names)]
+        self._sizes_b = np.array(list(map(len, self._bytes_b)))
+        # Every id as text, followed by what comes after it within a group, after the first and after the second side.
+        self._n_ids = max(len(self._sizes_a), len(names))
+        self._written = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self._n_ids)], object)
 
     def _align_run(self, run: str) -> Run | None:
-        a, b = self._encode_a(" " + run), self._encode_b(run)
-        a_bytes, b_bytes = list(map(self._bytes_a.__getitem__, a)), list(map(self._bytes_b.__getitem__, b))
-        if not b"".join(a_bytes) == b"".join(b_bytes) == (" " + run).encode():
+        raw, b = (" " + run).encode(), self._encode_b(run)
+        if b"".join(map(self._bytes_b.__getitem__, b)) != raw:
+            return None
+        a, b = self._encode_a(" " + run, disallowed_special=()).astype(np.int64), np.array(b)
+        if self._sizes_a[a].sum() != len(raw):  # its tokens are parts of the text in order, so only a gap can differ
             return None
-        cuts = common_cuts(map(len, a_bytes), map(len, b_bytes))
-        groups, n_pairs, i, j = [], len(cuts), 0, 0
-        for next_i, next_j in cuts:
-            if next_i - i == next_j - j == 1:
-                groups.append(f"{a[i]}|{b[j]}")
-            else:
-                groups.append(",".join(map(str, a[i:next_i])) + "|" + ",".join(map(str, b[j:next_j])))
-                n_pairs += (next_i - i) * (next_j - j) - 1
-            i, j = next_i, next_j
-        return Run(len(a), len(b), n_pairs, ";".join(groups), [(a[i - 1] << 32) + b[j - 1] for i, j in cuts])
+        a_last, b_last = common_ends(self._sizes_a[a], self._sizes_b[b])
+        a_ends, b_ends = np.flatnonzero(a_last), np.flatnonzero(b_last)
+        # A group's first ids come after all earlier groups, its second ids after its first ones.
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.append(0, b_ends + 1)[np.cumsum(a_last) - a_last]] = a + self._n_ids * a_last
+        written[np.arange(len(b)) + a_ends[np.cumsum(b_last) - b_last] + 1] = b + 2 * self._n_ids * b_last
+        groups = "".join(self._written[written].tolist())[:-1]
+        n_pairs = int(np.diff(a_ends, prepend=-1) @ np.diff(b_ends, prepend=-1))
+        return Run(len(a), len(b), n_pairs, groups, (a[a_ends] << 32) + b[b_ends])
 
     def align(self, text: str | None) -> list[Run]:
         """The text's runs in order; none if it is null or empty, or either tokenizer changes its bytes."""
         runs = [self._align_run(run) for run in cut_text(text)] if text else []
-        return [] if None in runs else runs
+        return [] if any(run is None for run in runs) else runs
 
 
 @lru_cache(maxsize=1)
@@ -156,32 +166,30 @@ def _blocks(docs: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
         return pa.RecordBatch.from_pydict({name: pa.array(columns[name], kind) if name in columns else pa.nulls(n, kind)
                                            for name, kind in types.items()})
 
-    def block(number: int, ids: list, aligned: list[tuple]) -> Iterator[pa.RecordBatch]:
-        links = [np.fromiter(chain.from_iterable(run.links for run in runs), np.int64) for runs, _ in aligned]
-        pairs, places, n = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
-        yield rows(number, {
-            "id": ids, "n_a": [sum(run.n_a for run in runs) for runs, _ in aligned],
-            "n_b": [sum(run.n_b for run in runs) for runs, _ in aligned],
-            "n_pairs": [sum(run.n_pairs for run in runs) for runs, _ in aligned],
-            "groups_sha256": [digest for _, digest in aligned],
-            "links": np.split(places.astype(np.int32), np.cumsum([*map(len, links)])[:-1])})
-        yield rows(number, {"pairs": [pairs], "n": [n]})
+    def block(number: int, texts: dict[str, list]) -> Iterator[pa.RecordBatch]:
+        links = texts["links"]
+        places, pairs = pd.factorize(np.concatenate(links))
+        yield rows(number, texts | {"links": np.split(places.astype(np.int32), np.cumsum([*map(len, links)])[:-1])})
+        yield rows(number, {"pairs": [pairs], "n": [np.bincount(places, minlength=len(pairs))]})
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _loaded(*shared.value)
-        number, ids, aligned, size = TaskContext.get().partitionId() << 32, [], [], 0
+        number, texts, size = TaskContext.get().partitionId() << 32, defaultdict(list), 0
         for batch in batches:
             types["id"] = batch.schema.field("id").type
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 runs = aligner.align(text)
-                ids.append(key)
-                aligned.append((runs, sha256(";".join(run.groups for run in runs).encode()).hexdigest() if runs else ""))
+                texts["id"].append(key)
+                for name in ("n_a", "n_b", "n_pairs"):
+                    texts[name].append(sum(getattr(run, name) for run in runs))
+                texts["groups_sha256"].append(sha256(";".join(run.groups for run in runs).encode()).hexdigest() if runs else "")
+                texts["links"].append(np.concatenate([np.empty(0, np.int64), *(run.links for run in runs)]))
                 size += len(text or "")
                 if size >= BLOCK_CHARS:
-                    yield from block(number, ids, aligned)
-                    number, ids, aligned, size = number + 1, [], [], 0
-        if ids:
-            yield from block(number, ids, aligned)
+                    yield from block(number, texts)
+                    number, texts, size = number + 1, defaultdict(list), 0
+        if texts:
+            yield from block(number, texts)
 
     key = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(align, "block long, n_a long, n_b long, n_pairs long, groups_sha256 string, links array<int>, "

@@ -5,6 +5,7 @@ import hashlib
 import os
 from itertools import accumulate
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -81,6 +82,13 @@ def test_alignment_and_link_counts_equal_brute_force(spark, monkeypatch, block_c
         assert rows[i].groups_sha256 == hashlib.sha256(text_groups.encode()).hexdigest()
 
 
+def test_tokens_that_end_together_are_found_at_once():
+    # Ends at 1, 3, 6, 7 and at 3, 4, 5, 7.
+    a_last, b_last = token_alignment.common_ends(np.array([1, 2, 3, 1]), np.array([3, 1, 1, 2]))
+    assert a_last.tolist() == [False, True, False, True]
+    assert b_last.tolist() == [True, False, False, True]
+
+
 def test_alignment_of_odd_texts(documents):
     rows = token_alignment.link_counts(documents, token_alignment.read_ranks(), token_alignment.read_pieces()).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
