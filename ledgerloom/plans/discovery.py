@@ -50,8 +50,8 @@ def find_keys(table: DataFrame) -> list[tuple[tuple[str, ...], int, int]]:
 def find_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Text columns of one table whose values almost all occur in a text column of another.
 
-    Each different value is listed once with the columns that hold it, so all pairs of columns are compared in one
-    pass, and pairs that share no value cost nothing.
+    Each column's different values are listed once, with their rows.  One join of this list with itself compares all
+    pairs of columns, and pairs that share no value cost nothing.
     """
     values = None
     for name, table in tables.items():
@@ -61,10 +61,10 @@ def find_references(tables: Mapping[str, DataFrame]) -> DataFrame:
         values = of_table if values is None else values.unionByName(of_table)
     values = stored(values, "values")
     rows = values.groupBy("table", "column").agg(F.sum("n").alias("n_rows"))  # a row for each column
-    holders = values.groupBy("value").agg(F.collect_list(F.struct("table", "column", "n")).alias("holders"))
-    shared = (holders.where(F.size("holders") > 1).select(F.explode("holders").alias("child"), "holders").select("child", F.explode("holders").alias("parent"))
-              .where("child.table != parent.table").groupBy("child.table", "child.column", F.col("parent.table").alias("parent_table"), F.col("parent.column").alias("parent_column"))
-              .agg(F.sum("child.n").alias("found")))
+    values = values.withColumn("hash", F.xxhash64("value"))  # numbers sort faster than texts that begin alike
+    parents = values.select("hash", "value", F.col("table").alias("parent_table"), F.col("column").alias("parent_column"))
+    shared = (values.join(parents, ["hash", "value"]).where("table != parent_table")
+              .groupBy("table", "column", "parent_table", "parent_column").agg(F.sum("n").alias("found")))
     return (shared.join(F.broadcast(rows), ["table", "column"]).where(F.col("found") * 100 >= F.col("n_rows") * MIN_PCT)
             .select(F.lit("reference").alias("kind"), F.col("table").alias("table_name"), F.col("column").alias("column_names"), "parent_table",
                     "parent_column", pct(F.col("found"), F.col("n_rows"), 2).cast("double").alias("holds_pct")))

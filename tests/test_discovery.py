@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from ledgerloom.plans.discovery import discover_constraints
+from ledgerloom.plans.discovery import discover_constraints, find_references
 
 
 def expected(tables):
@@ -36,3 +36,12 @@ def test_findings_equal_a_search_over_everything(spark):
     found = {tuple(r) for r in rows}
     assert len(rows) == len(found) and found == expected(tables)
     assert ("key", "children", "code,part", None, None, 100.0) in found and any(r[:5] == ("reference", "children", "parent", "parents", "id") for r in found)
+
+
+def test_values_are_not_gathered_in_lists(spark, capsys):
+    # Lists of many values are sorted as objects, which took longer than a join.
+    tables = {"a": spark.createDataFrame([("x",), ("x",), ("y",)], "id string"), "b": spark.createDataFrame([("x",), ("y",), ("z",)], "ref string")}
+    references = find_references(tables)
+    references.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
+    assert [(r.table_name, r.parent_table, r.holds_pct) for r in references.collect()] == [("a", "b", 100.0)]
