@@ -23,7 +23,13 @@ def fraud_rate(spark, stream, root):
     return jobs.fraud_rate_by_month(spark, stream, accounts, root).select("total_txns", "flagged_txns")
 
 
-JOBS = {"fraud_rate": (fraud_rate, [(3, 1)])}
+def alerts(spark, stream, root):
+    dim_account = spark.createDataFrame([("A1", "C1")], "account_id string, customer_id string")
+    dim_customer = spark.createDataFrame([("C1", "retail", True)], "customer_id string, segment string, is_current boolean")
+    return jobs.fraud_alerts(spark, stream, dim_account, dim_customer, root).select("transaction_id", "customer_id", "segment")
+
+
+JOBS = {"fraud_rate": (fraud_rate, [(3, 1)]), "alerts": (alerts, [("T1", "C1", "retail")])}
 
 
 @pytest.mark.parametrize("name", JOBS)
