@@ -29,7 +29,12 @@ def alerts(spark, stream, root):
     return jobs.fraud_alerts(spark, stream, dim_account, dim_customer, root).select("transaction_id", "customer_id", "segment")
 
 
-JOBS = {"fraud_rate": (fraud_rate, [(3, 1)]), "alerts": (alerts, [("T1", "C1", "retail")])}
+def first_deliveries(spark, stream, root):
+    return jobs.dedup_transactions(spark, stream, root).selectExpr("transaction_id", "hour(received_at)")
+
+
+JOBS = {"fraud_rate": (fraud_rate, [(3, 1)]), "alerts": (alerts, [("T1", "C1", "retail")]),
+        "first_deliveries": (first_deliveries, [("T1", 1), ("T2", 2), ("T3", 4)])}
 
 
 @pytest.mark.parametrize("name", JOBS)
